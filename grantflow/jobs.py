@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantflow.operators import changes, messages
 from grantflow.plans import reports
-from grantflow.sources.tables import grant_rows
+from grantflow.session import scratch_dir
+from grantflow.sources.csv_bodies import parse_bodies, rejected_bodies
+from grantflow.sources.tables import api_polls, flat_files, grant_messages, grant_rows
 
 
 # Funding reports over the stored grant table.
@@ -92,3 +95,71 @@ def contracting_rate_by_programme(spark: SparkSession, folder: str) -> DataFrame
 
 def geo_grid_funding(spark: SparkSession, folder: str) -> DataFrame:
     return reports.geo_grid_funding(grant_rows(spark, folder))
+
+
+# Topic backlog.
+def message_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded messages; unreadable ones are also written to a quarantine folder."""
+    msgs = grant_messages(spark, folder)
+    messages.quarantine(msgs).write.mode("overwrite").parquet(scratch_dir(spark, "message_quarantine"))
+    return messages.decode(msgs)
+
+
+def publish_count(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.publish_count(grant_messages(spark, folder))
+
+
+def topic_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.topic_offsets(grant_messages(spark, folder))
+
+
+def message_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.message_replay_audit(grant_messages(spark, folder))
+
+
+def latest_partner_version(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.latest_partner_version(grant_messages(spark, folder))
+
+
+def funding_by_region_from_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.funding_by_region(messages.decoded_as_rows(grant_messages(spark, folder)))
+
+
+# Polled snapshots and flat files.
+def csv_snapshot_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return parse_bodies(changes.successful(api_polls(spark, folder)), keep=["file_id", "source_url", "poll_seq"])
+
+
+def flat_file_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict parse of the ';' files; rejected files are written with their reason."""
+    files = flat_files(spark, folder)
+    rejected_bodies(files, ["file_id", "path"]).write.mode("overwrite").parquet(scratch_dir(spark, "rejected_files"))
+    return parse_bodies(files, keep=["file_id", "path"], sep=";", strict=True)
+
+
+def poll_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.poll_manifest(api_polls(spark, folder))
+
+
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.snapshot_diff(api_polls(spark, folder))
+
+
+def snapshot_state(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.snapshot_state(api_polls(spark, folder))
+
+
+def deleted_rows_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.deleted_rows(api_polls(spark, folder))
+
+
+def poll_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.poll_change_summary(api_polls(spark, folder))
+
+
+def partner_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.partner_history(api_polls(spark, folder))
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.schema_drift(api_polls(spark, folder))
