@@ -8,8 +8,9 @@ runs one plan of the library and returns the result DataFrame. Jobs that write
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from grantflow.operators import changes, messages
+from grantflow.operators import changes, messages, quality, table
 from grantflow.plans import reports
 from grantflow.session import scratch_dir
 from grantflow.sources.csv_bodies import parse_bodies, rejected_bodies
@@ -163,3 +164,89 @@ def partner_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return changes.schema_drift(api_polls(spark, folder))
+
+
+# The keyed table and whole-table rewrites.
+def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the table, then a revision batch onto it by uuid; a null never erases a stored value."""
+    path = scratch_dir(spark, "keyed_table")
+    rows = grant_rows(spark, folder)
+    table.ensure_table(spark, path)
+    table.write_batch(rows, path, 1)
+    table.write_batch(table.revision_batch(table.read_keyed(spark, path)), path, 2)
+    return table.read_keyed(spark, path)
+
+
+def business_key_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the decoded backlog into the table by project and partner; unkeyed rows kept apart."""
+    path = scratch_dir(spark, "business_key_table")
+    decoded = messages.decode_messages(grant_messages(spark, folder), keep=["partition", "offset", "timestamp"])
+    merged, apart = table.business_key_merge(grant_rows(spark, folder), decoded)
+    table.write_version(merged, f"{path}/merged")
+    apart.write.mode("overwrite").parquet(f"{path}/without_key")
+    return table.read_version(spark, f"{path}/merged")
+
+
+def table_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the table without replayed copies as a new committed version."""
+    path = scratch_dir(spark, "compacted_table")
+    table.write_version(table.compact(grant_rows(spark, folder)), path)
+    return table.read_version(spark, path)
+
+
+def replayed_row_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return table.replayed_rows(grant_rows(spark, folder))
+
+
+def row_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    return table.row_fingerprints(grant_rows(spark, folder))
+
+
+def table_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the table to CSV and return how many rows were written."""
+    n = table.export_csv(grant_rows(spark, folder), scratch_dir(spark, "csv_export"))
+    return spark.createDataFrame([(n,)], "n_rows bigint")
+
+
+def partitioned_table_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the table partitioned by region and filing year; rows per partition read back."""
+    path = scratch_dir(spark, "partitioned_table")
+    table.write_partitioned(grant_rows(spark, folder), path)
+    back = table.read_partitioned(spark, path)
+    return back.groupBy("code_region", "filing_year").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+# Quality checks.
+def record_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows failing format rules; also written to a quarantine folder."""
+    failures = quality.validation_failures(grant_rows(spark, folder))
+    failures.write.mode("overwrite").parquet(scratch_dir(spark, "validation_quarantine"))
+    return failures
+
+
+def identifier_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.identifier_checks(grant_rows(spark, folder))
+
+
+def date_format_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.date_format_audit(grant_rows(spark, folder))
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.label_variants(grant_rows(spark, folder))
+
+
+def department_region_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.department_region_consistency(grant_rows(spark, folder))
+
+
+def coordinate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.coordinate_audit(grant_rows(spark, folder))
+
+
+def missing_siren_fill(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.missing_siren_fill(grant_rows(spark, folder))
+
+
+def label_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.label_normalization(grant_rows(spark, folder))
