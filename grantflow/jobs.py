@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantflow.operators import changes, messages, quality, table
-from grantflow.plans import reports
+from grantflow.functions.codec import record_value, source_headers
+from grantflow.plans import pipelines, reports
+from grantflow.schema import RECORD_FIELDS
 from grantflow.session import scratch_dir
 from grantflow.sources.csv_bodies import parse_bodies, rejected_bodies
 from grantflow.sources.tables import api_polls, flat_files, grant_messages, grant_rows
+from grantflow.streaming import load, monitors, refresh
+from grantflow.streaming.sources import landed_stream
 
 
 # Funding reports over the stored grant table.
@@ -250,3 +254,100 @@ def missing_siren_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_normalization(spark: SparkSession, folder: str) -> DataFrame:
     return quality.label_normalization(grant_rows(spark, folder))
+
+
+# Publishing to the topic.
+def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every stored row as a batch-tagged message, then read each message back."""
+    topic_dir = scratch_dir(spark, "topic_publish")
+    published = grant_rows(spark, folder).select(
+        "uuid",
+        F.lit(None).cast("binary").alias("key"),
+        record_value().alias("value"),
+        source_headers("batch").alias("headers"),
+    )
+    published.write.mode("overwrite").parquet(topic_dir)
+    return messages.readback(spark.read.parquet(topic_dir))
+
+
+def api_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish rows new since each URL's saved snapshot, then save the snapshots."""
+    work = scratch_dir(spark, "api_change_feed")
+    feed, _ = pipelines.publish_change_feed(api_polls(spark, folder), f"{work}/topic", f"{work}/state")
+    return feed
+
+
+def flat_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every record of the accepted ';' files once, tagged batch."""
+    work = scratch_dir(spark, "flat_file_ingest")
+    records, _ = pipelines.publish_flat_files(flat_files(spark, folder), f"{work}/topic", f"{work}/rejected")
+    return records.select("file_id", "record_no", *RECORD_FIELDS)
+
+
+def polls_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Change feed to topic, topic to keyed table by a checkpointed stream; returns the table."""
+    work = scratch_dir(spark, "polls_to_table")
+    pipelines.publish_change_feed(api_polls(spark, folder), f"{work}/topic", f"{work}/state")
+    topic = pipelines.read_topic(spark, f"{work}/topic")
+    topic.write.mode("overwrite").parquet(f"{work}/landed")
+    stream = spark.readStream.schema(topic.schema).parquet(f"{work}/landed")
+    return load.load_backlog(stream, f"{work}/table", f"{work}/checkpoint", uuid_from_key=True)
+
+
+# Streaming jobs over the topic backlog.
+def _messages_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return landed_stream(spark, folder, "grant_messages")
+
+
+def topic_to_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the backlog into the keyed table (checkpointed, retried) and return the table."""
+    work = scratch_dir(spark, "topic_to_table_load")
+    return load.load_backlog(_messages_stream(spark, folder), f"{work}/table", f"{work}/checkpoint")
+
+
+def stream_region_totals(spark: SparkSession, folder: str) -> DataFrame:
+    work = scratch_dir(spark, "stream_region_totals")
+    monitors.region_totals(_messages_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
+    return monitors.final_region_totals(spark, f"{work}/out")
+
+
+def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    work = scratch_dir(spark, "stream_lateness")
+    monitors.lateness_monitor(_messages_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
+    return monitors.final_hourly_counts(spark, f"{work}/out")
+
+
+def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    work = scratch_dir(spark, "stream_lateness")
+    monitors.lateness_monitor(_messages_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
+    return monitors.final_late_messages(spark, f"{work}/out")
+
+
+def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
+    work = scratch_dir(spark, "stream_dedup")
+    monitors.dedup(_messages_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
+    return monitors.final_dedup(spark, f"{work}/out")
+
+
+def stream_new_projects(spark: SparkSession, folder: str) -> DataFrame:
+    work = scratch_dir(spark, "stream_new_projects")
+    monitors.new_projects(_messages_stream(spark, folder), grant_rows(spark, folder), f"{work}/out", f"{work}/checkpoint")
+    return monitors.final_new_projects(spark, f"{work}/out")
+
+
+def stream_batch_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    work = scratch_dir(spark, "stream_batch_bursts")
+    monitors.batch_timestamps(_messages_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
+    return monitors.final_batch_bursts(spark, f"{work}/out")
+
+
+def large_grant_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    work = scratch_dir(spark, "large_grant_alerts")
+    monitors.large_grants(_messages_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
+    return monitors.final_large_grants(spark, f"{work}/out")
+
+
+def incremental_region_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    work = scratch_dir(spark, "incremental_region_refresh")
+    refresh.start(_messages_stream(spark, folder), grant_rows(spark, folder), f"{work}/state", f"{work}/checkpoint")
+    return refresh.current(spark, f"{work}/state")
