@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantflow.operators import changes, messages, quality, table
+from grantflow.operators import approx, changes, graph, messages, models, quality, table, text_search
 from grantflow.functions.codec import record_value, source_headers
 from grantflow.plans import pipelines, reports
 from grantflow.schema import RECORD_FIELDS
 from grantflow.session import scratch_dir
+from grantflow.sources import fetch
 from grantflow.sources.csv_bodies import parse_bodies, rejected_bodies
 from grantflow.sources.tables import api_polls, flat_files, grant_messages, grant_rows
 from grantflow.streaming import load, monitors, refresh
@@ -351,3 +352,70 @@ def incremental_region_refresh(spark: SparkSession, folder: str) -> DataFrame:
     work = scratch_dir(spark, "incremental_region_refresh")
     refresh.start(_messages_stream(spark, folder), grant_rows(spark, folder), f"{work}/state", f"{work}/checkpoint")
     return refresh.current(spark, f"{work}/state")
+
+
+# Sketches and samples.
+def approx_distinct_firms_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_firms(grant_rows(spark, folder))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_quantiles(grant_rows(spark, folder))
+
+
+def approx_top_partners(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_hitters(grant_rows(spark, folder), "siren")
+
+
+def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.stratified_sample(grant_rows(spark, folder), 0.1)
+
+
+def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.amount_outliers(grant_rows(spark, folder))
+
+
+# Networks and entities.
+def partner_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.partner_components(grant_rows(spark, folder))
+
+
+def actor_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.actor_entities(grant_rows(spark, folder))
+
+
+# Text.
+def description_keyword_search(spark: SparkSession, folder: str) -> DataFrame:
+    return text_search.keyword_hits(grant_rows(spark, folder), "hydrogène")
+
+
+def description_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return text_search.word_counts(grant_rows(spark, folder))
+
+
+def near_duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return text_search.near_duplicate_descriptions(grant_rows(spark, folder))
+
+
+# Models.
+def overpayment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.overpayment_scores(grant_rows(spark, folder))
+
+
+def duration_regressor(spark: SparkSession, folder: str) -> DataFrame:
+    return models.duration_predictions(grant_rows(spark, folder))
+
+
+def commune_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.commune_clusters(grant_rows(spark, folder))
+
+
+# Sources.
+def header_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.header_inventory(api_polls(spark, folder), flat_files(spark, folder))
+
+
+def url_snapshot_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch each polled URL's current export and land it; returns the manifest."""
+    fetched = fetch.fetch_urls(api_polls(spark, folder))
+    return fetch.land(fetched, scratch_dir(spark, "landing"))
