@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.schema import DOUBLE_FIELDS, INT_FIELDS, RECORD_FIELDS, TEXT_FIELDS
+from grantflow.session import spread
 
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 # A bare NaN token used as a value, which strict JSON does not allow.
@@ -82,7 +83,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     object; its 34 fields are then null.
     """
     keep = keep or []
-    parsed = messages.select(
+    parsed = spread(messages).select(
         *keep,
         header_value(F.col("headers")).alias("source_type"),
         parse_value(F.col("value")).alias("__v"),
@@ -94,4 +95,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
         "source_type",
         F.when(is_object, F.col("__v")).alias("__v"),
     )
-    return flagged.select(*keep, "corrupt", "source_type", *decoded_fields(F.col("__v")))
+    out = [F.col(c) for c in keep] + [F.col("corrupt"), F.col("source_type")] + decoded_fields(F.col("__v"))
+    # The record is produced by a generator so that later filters on decoded
+    # fields stay above it: pushed below, each would repeat the JSON parse.
+    return flagged.select(F.inline(F.array(F.struct(*out))))
