@@ -52,26 +52,35 @@ def parse_value(value: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def decoded_fields(v: Column) -> list[Column]:
+def decoded_fields(v: Column, kinds: Column) -> list[Column]:
     """The 34 typed fields read from a parsed value.
 
+    ``kinds`` is the value's type text from ``schema_of_variant``, computed
+    once per message (``OBJECT<a: STRING, b: BIGINT, ...>`` with a leading
+    ', ' instead of 'OBJECT<'), so each field's JSON type is a substring test.
     Keys match field names exactly; a text field takes only a JSON string, a
     number field only a JSON number, and an int field also a whole value such
     as 24.0. Anything else gives null.
     """
     out = []
     for name in RECORD_FIELDS:
-        item = F.try_variant_get(v, f"$.{name}", "variant")
-        kind = F.schema_of_variant(item)
+        marker = f", {name}: "
+        present = F.instr(kinds, marker) > 0
+        kind = F.substring_index(F.substring_index(kinds, marker, -1), ",", 1)
+        path = f"$.{name}"
         if name in TEXT_FIELDS:
-            out.append(F.when(kind == "STRING", F.try_variant_get(item, "$", "string")).alias(name))
+            out.append(F.when(present & kind.startswith("STRING"), F.try_variant_get(v, path, "string")).alias(name))
+            continue
+        numeric = present & (
+            kind.startswith("BIGINT") | kind.startswith("DECIMAL") | kind.startswith("DOUBLE") | kind.startswith("INT")
+            | kind.startswith("FLOAT") | kind.startswith("SMALLINT") | kind.startswith("TINYINT")
+        )
+        d = F.when(numeric, F.try_variant_get(v, path, "double"))
+        if name in INT_FIELDS:
+            whole = (d == F.floor(d)) & (F.abs(d) <= F.lit(2147483647.0))
+            out.append(F.when(whole, d.cast("int")).alias(name))
         else:
-            d = F.when(kind.rlike(_NUMERIC_TYPES), F.try_variant_get(item, "$", "double"))
-            if name in INT_FIELDS:
-                whole = (d == F.floor(d)) & (F.abs(d) <= F.lit(2147483647.0))
-                out.append(F.when(whole, d.cast("int")).alias(name))
-            else:
-                out.append(d.alias(name))
+            out.append(d.alias(name))
     return out
 
 
@@ -88,14 +97,17 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
         header_value(F.col("headers")).alias("source_type"),
         parse_value(F.col("value")).alias("__v"),
     )
-    is_object = F.schema_of_variant(F.col("__v")).startswith("OBJECT")
-    flagged = parsed.select(
+    typed = parsed.select(*keep, "source_type", "__v", F.schema_of_variant(F.col("__v")).alias("__kinds"))
+    is_object = F.coalesce(F.col("__kinds").startswith("OBJECT<"), F.lit(False))
+    flagged = typed.select(
         *keep,
-        (~F.coalesce(is_object, F.lit(False))).alias("corrupt"),
+        (~is_object).alias("corrupt"),
         "source_type",
         F.when(is_object, F.col("__v")).alias("__v"),
+        F.when(is_object, F.concat(F.lit(", "), F.substring(F.col("__kinds"), 8, 1 << 30))).alias("__kinds"),
     )
-    out = [F.col(c) for c in keep] + [F.col("corrupt"), F.col("source_type")] + decoded_fields(F.col("__v"))
+    fields = decoded_fields(F.col("__v"), F.col("__kinds"))
+    out = [F.col(c) for c in keep] + [F.col("corrupt"), F.col("source_type")] + fields
     # The record is produced by a generator so that later filters on decoded
     # fields stay above it: pushed below, each would repeat the JSON parse.
     return flagged.select(F.inline(F.array(F.struct(*out))))
