@@ -43,10 +43,11 @@ def icu_normalize(c: Column, form: str) -> Column:
     """Unicode normalisation form NFC, NFD, NFKC or NFKD of a string column; null stays null."""
     method = "compose" if form in ("NFC", "NFKC") else "decompose"
     compat = form in ("NFKC", "NFKD")
+    # ICU rejects a null input; the call may be evaluated ahead of the guard
+    # (common subexpressions are computed once per row), so it never sees one.
     normalized = F.call_function(
-        "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit(method), c, F.lit(compat)
+        "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit(method), F.coalesce(c, F.lit("")), F.lit(compat)
     )
-    # ICU rejects a null input, so only non-null values reach it.
     return F.when(c.isNotNull(), normalized)
 
 
