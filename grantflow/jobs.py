@@ -106,9 +106,12 @@ def geo_grid_funding(spark: SparkSession, folder: str) -> DataFrame:
 # Topic backlog.
 def message_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages; unreadable ones are also written to a quarantine folder."""
-    msgs = grant_messages(spark, folder)
-    messages.quarantine(msgs).write.mode("overwrite").parquet(scratch_dir(spark, "message_quarantine"))
-    return messages.decode(msgs)
+    decoded = messages.decode_messages(grant_messages(spark, folder), keep=["topic", "partition", "offset", "value"])
+    decoded = decoded.persist()
+    decoded.where("corrupt").select("topic", "partition", "offset", "value").write.mode("overwrite").parquet(
+        scratch_dir(spark, "message_quarantine")
+    )
+    return decoded.drop("topic", "value")
 
 
 def publish_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +189,7 @@ def business_key_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the decoded backlog into the table by project and partner; unkeyed rows kept apart."""
     path = scratch_dir(spark, "business_key_table")
     decoded = messages.decode_messages(grant_messages(spark, folder), keep=["partition", "offset", "timestamp"])
-    merged, apart = table.business_key_merge(grant_rows(spark, folder), decoded)
+    merged, apart = table.business_key_merge(grant_rows(spark, folder), decoded.persist())
     table.write_version(merged, f"{path}/merged")
     apart.write.mode("overwrite").parquet(f"{path}/without_key")
     return table.read_version(spark, f"{path}/merged")

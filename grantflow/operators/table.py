@@ -14,7 +14,7 @@ Whole-table rewrites (compaction, merges) write a new version folder
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,7 @@ from grantflow.functions.dates import read_date
 from grantflow.functions.identity import fingerprint
 from grantflow.operators.messages import with_business_key
 from grantflow.schema import DOUBLE_FIELDS, RECORD_FIELDS, TABLE_SCHEMA
+from grantflow.session import spread
 
 SEQ = "seq"
 
@@ -165,9 +166,9 @@ def replayed_rows(rows: DataFrame) -> DataFrame:
 
 def row_fingerprints(rows: DataFrame) -> DataFrame:
     """uuid, fingerprint of the 34 fields, and how many rows share it."""
-    fps = rows.select("uuid", fingerprint().alias("fingerprint"))
-    sizes = fps.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("dup_group_size"))
-    return fps.join(sizes, "fingerprint").select("uuid", "fingerprint", "dup_group_size")
+    fps = spread(rows).select("uuid", fingerprint().alias("fingerprint"))
+    size = F.count(F.lit(1)).over(Window.partitionBy("fingerprint"))
+    return fps.select("uuid", "fingerprint", size.alias("dup_group_size"))
 
 
 EXPORT_COLUMNS = ["uuid"] + sorted(RECORD_FIELDS)
