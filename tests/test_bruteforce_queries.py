@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from grantflow import jobs
@@ -164,3 +163,87 @@ def test_amount_outliers(spark):
     assert set(got) == set(expected)
     for u, z in got.items():
         assert math.isclose(z, expected[u], rel_tol=1e-9)
+
+
+def test_hourly_counts(spark):
+    raw = grant_messages(spark, FOLDER).toPandas().sort_values(["partition", "offset"])
+    raw["prior"] = raw.groupby("partition")["timestamp"].transform(lambda s: s.cummax().shift(1))
+    raw["late"] = (raw["prior"] - raw["timestamp"]).dt.total_seconds() > 3600
+    raw["batch"] = [h is not None and next((bytes(x["value"]).decode() for x in h if x["key"] == "source_type"), None) == "batch"
+                    for h in raw["headers"]]
+    raw["w"] = raw["timestamp"].dt.floor("h")
+    exp = raw.groupby("w").agg(n=("offset", "size"), late=("late", "sum"), batch=("batch", "sum"))
+    got = jobs.stream_hourly_counts(spark, FOLDER).toPandas().set_index("window_start")
+    assert len(got) == len(exp)
+    for w, r in exp.iterrows():
+        g = got.loc[w]
+        assert (g["n_messages"], g["n_late"], g["n_batch"]) == (r["n"], r["late"], r["batch"])
+        assert g["window_end"] == w + pd.Timedelta(hours=1)
+
+
+def _parsed_polls(spark, scale):
+    from grantflow.operators import changes
+    from grantflow.sources.tables import api_polls
+    polls = api_polls(spark, data_dir(scale))
+    rows = changes.parse_polls(polls).toPandas()
+    idx = changes.poll_index(polls).toPandas()
+    return polls, rows, idx
+
+
+def test_scd2_history(spark):
+    from grantflow.operators import changes
+    polls, rows, idx = _parsed_polls(spark, "sf0.1")
+    rows["pk"], rows["sk"] = _key(rows)
+    rows = rows.dropna(subset=["pk", "sk"])
+    content = rows.groupby(["source_url", "idx", "pk", "sk"])["fp"].apply(lambda s: tuple(sorted(set(s))))
+    times = {(u, i): t for u, i, t in zip(idx["source_url"], idx["idx"], idx["polled_at"])}
+    last = idx.groupby("source_url")["idx"].max().to_dict()
+    expected = set()
+    for (url, pk, sk), g in content.groupby(level=[0, 2, 3]):
+        seq = {i: c for (_, i, _, _), c in g.items()}
+        version, prev_i, prev_c, start = 0, None, None, None
+        runs = []
+        for i in sorted(seq):
+            if prev_i is None or prev_i != i - 1 or prev_c != seq[i]:
+                if start is not None:
+                    runs.append((start, prev_i, prev_c))
+                start = i
+            prev_i, prev_c = i, seq[i]
+        runs.append((start, prev_i, prev_c))
+        for v, (a, b, c) in enumerate(runs, start=1):
+            end = times.get((url, b + 1)) if b < last[url] else None
+            for fp in c:
+                expected.add((url, pk, sk, v, times[(url, a)], end, fp))
+    got = changes.partner_history(polls).toPandas()
+    assert len(got) == len(expected)
+    got_keys = {(r.source_url, r.project_key, r.siret_key, r.version_no, r.valid_from, None if pd.isna(r.valid_to) else r.valid_to)
+                for r in got.itertuples()}
+    exp_keys = {(u, p, s, v, a, b) for (u, p, s, v, a, b, _) in expected}
+    assert got_keys == exp_keys
+    assert all(r.is_current == pd.isna(r.valid_to) for r in got.itertuples())
+
+
+def test_schema_drift_and_headers(spark):
+    import csv
+    import io
+    import duckdb
+    path = f"{data_dir('sf0.1')}/api_polls.parquet"
+    polls = duckdb.sql(f"select source_url, poll_seq, body from '{path}' where http_status = 200 and body is not null "
+                       "order by source_url, poll_seq").fetchall()
+    from test_parse_bruteforce import py_identifier
+    expected, prev = {}, {}
+    for url, seq, body in polls:
+        cols = [py_identifier(h) for h in next(csv.reader(io.StringIO(body, newline="")))]
+        p = prev.get(url)
+        if p is None:
+            expected[(url, seq)] = (len(cols), [], [], False)
+        else:
+            shared_now = [c for c in cols if c in p]
+            shared_before = [c for c in p if c in cols]
+            expected[(url, seq)] = (len(cols), sorted(set(cols) - set(p)), sorted(set(p) - set(cols)), shared_now != shared_before)
+        prev[url] = cols
+    got = {(r.source_url, r.poll_seq): (r.n_columns, list(r.added_columns), list(r.removed_columns), r.order_changed)
+           for r in jobs.schema_drift_report(spark, data_dir("sf0.1")).collect()}
+    assert got == expected
+    heads = jobs.header_normalization(spark, data_dir("sf0.1")).collect()
+    assert all(r.column_name == py_identifier(r.raw_header) for r in heads)

@@ -9,7 +9,6 @@ from grantflow.operators.table import read_keyed, write_batch
 from grantflow.plans import reports
 from grantflow.sources.tables import grant_messages
 from grantflow.streaming import load, monitors
-from grantflow.streaming.sources import message_folder_stream
 
 
 def _split_backlog(spark, folder, parts=4):
