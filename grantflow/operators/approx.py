@@ -59,7 +59,10 @@ def heavy_hitters(rows: DataFrame, col: str = "siren", k: int = 4000, report_sha
     merged = parts.groupBy(col).agg(F.sum("cnt").alias("cnt"))
     n = merged.where(F.col(col).isNull()).select(F.col("cnt").alias("__n"))
     counters = merged.where(F.col(col).isNotNull())
-    ranked = counters.withColumn("__rank", F.row_number().over(Window.orderBy(F.col("cnt").desc())))
+    # The merged summary is reduced to k counters by subtracting its (k+1)-th
+    # largest count; a distributed top-(k+1) (at most k+1 rows per task) finds it.
+    top = counters.orderBy(F.col("cnt").desc(), F.col(col)).limit(k + 1)
+    ranked = top.withColumn("__rank", F.row_number().over(Window.orderBy(F.col("cnt").desc(), F.col(col))))
     cut = ranked.agg(F.coalesce(F.max(F.when(F.col("__rank") == k + 1, F.col("cnt"))), F.lit(0)).alias("__cut"))
     est = ranked.where(F.col("__rank") <= k).crossJoin(F.broadcast(cut)).select(
         col, (F.col("cnt") - F.col("__cut")).alias("est")

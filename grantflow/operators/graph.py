@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from grantflow.session import checkpoint_root
 
 
-def components(members: DataFrame, node: str, group: str, nodes: DataFrame | None = None, max_rounds: int = 100,
+def components(members: DataFrame, node: str, group: str, nodes: DataFrame | None = None,
                checkpoint_every: int = 3) -> DataFrame:
     """(node, component_id): the smallest node of each component of the node-group membership graph.
 
@@ -29,7 +29,10 @@ def components(members: DataFrame, node: str, group: str, nodes: DataFrame | Non
     if nodes is not None:
         all_nodes = all_nodes.unionByName(nodes.select(F.col(node).alias("n")))
     labels = all_nodes.distinct().select("n", F.col("n").alias("label")).checkpoint()
-    for i in range(max_rounds):
+    # Minimum labels only decrease, so propagation stops after at most as many
+    # rounds as the longest shortest path; it runs until no label changes.
+    i = 0
+    while True:
         group_label = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         proposed = edges.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("pl"))
         updated = labels.join(proposed, "n", "left").select(
@@ -38,6 +41,7 @@ def components(members: DataFrame, node: str, group: str, nodes: DataFrame | Non
         updated = updated.checkpoint() if (i + 1) % checkpoint_every == 0 else updated.persist()
         changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
         labels = updated.select("n", "label")
+        i += 1
         if changed == 0:
             break
     edges.unpersist()
