@@ -18,7 +18,7 @@ from grantflow.session import scratch_dir
 from grantflow.sources import fetch
 from grantflow.sources.csv_bodies import parse_bodies, rejected_bodies
 from grantflow.sources.tables import api_polls, flat_files, grant_messages, grant_rows
-from grantflow.streaming import load, monitors, refresh
+from grantflow.streaming import feed, load, monitors, refresh
 from grantflow.streaming.sources import landed_stream
 
 
@@ -275,10 +275,11 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def api_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish rows new since each URL's saved snapshot, then save the snapshots."""
+    """Stream the landed polls through the change feed: publish new rows, then save the snapshots."""
     work = scratch_dir(spark, "api_change_feed")
-    feed, _ = pipelines.publish_change_feed(api_polls(spark, folder), f"{work}/topic", f"{work}/state")
-    return feed
+    polls_stream = landed_stream(spark, folder, "api_polls")
+    feed.start_feed(polls_stream, f"{work}/topic", f"{work}/state", f"{work}/checkpoint")
+    return feed.published_feed(spark, f"{work}/topic", api_polls(spark, folder))
 
 
 def flat_file_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,3 +93,21 @@ def test_lateness_across_batches(spark, workdir):
             expected.add((r.partition, r.offset))
         seen[r.partition] = max(prior, r.timestamp) if prior is not None else r.timestamp
     assert got == expected
+
+
+def test_feed_stream_across_batches_equals_batch_feed(spark, workdir):
+    from grantflow.operators import changes
+    from grantflow.sources.tables import api_polls
+    from grantflow.streaming import feed
+
+    polls = api_polls(spark, data_dir("sf0.1"))
+    mid = polls.agg(F.max("poll_seq")).first()[0] // 2
+    polls.where(F.col("poll_seq") <= mid).coalesce(1).write.parquet(f"{workdir}/landed/a")
+    polls.where(F.col("poll_seq") > mid).coalesce(1).write.parquet(f"{workdir}/landed/b")
+    stream = spark.readStream.schema(polls.schema).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true").parquet(f"{workdir}/landed")
+    feed.start_feed(stream, f"{workdir}/topic", f"{workdir}/state", f"{workdir}/ck")
+    got = feed.published_rows(spark, f"{workdir}/topic").drop("file_id", "corrupt", "source_type")
+    expected = changes.change_feed(polls).drop("source_url", "poll_seq")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
