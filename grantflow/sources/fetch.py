@@ -24,7 +24,8 @@ def http_fetch(url: str, timeout: float = 30.0) -> FetchResult:
     """(status, error, body) for one URL; body only with status 200."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            status = resp.status
+            # Non-HTTP schemes (file://) report no status; a completed read counts as 200.
+            status = resp.getcode() or 200
             body = resp.read().decode("utf-8", errors="replace")
             return status, None if status == 200 else "http error", body if status == 200 else None
     except urllib.error.HTTPError as e:
