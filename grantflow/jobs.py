@@ -278,8 +278,8 @@ def api_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed polls through the change feed: publish new rows, then save the snapshots."""
     work = scratch_dir(spark, "api_change_feed")
     polls_stream = landed_stream(spark, folder, "api_polls")
-    feed.start_feed(polls_stream, f"{work}/topic", f"{work}/state", f"{work}/checkpoint")
-    return feed.published_feed(spark, f"{work}/topic", api_polls(spark, folder))
+    feed.start_feed(polls_stream, f"{work}/topic", f"{work}/state", f"{work}/checkpoint", report_dir=f"{work}/report")
+    return feed.reported_feed(spark, f"{work}/report", api_polls(spark, folder))
 
 
 def flat_file_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,12 +64,27 @@ def next_seq(spark: SparkSession, path: str) -> int:
     return max(seqs, default=0) + 1
 
 
+def last_known(versions: DataFrame, keys: list[str], order: list[str], values: dict[str, Column]) -> DataFrame:
+    """One row per key: each value is its last non-null one in ``order``, plus n_versions.
+
+    A window per key sorts that key's versions once and reads every column in
+    one pass; a key holds only its own few versions, so no window partition
+    grows with the table.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    full = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = [F.last(v, ignorenulls=True).over(full).alias(name) for name, v in values.items()]
+    return (
+        versions.select(*keys, F.count(F.lit(1)).over(full).alias("n_versions"), F.row_number().over(w).alias("__rn"), *cols)
+        .where(F.col("__rn") == 1)
+        .drop("__rn")
+    )
+
+
 def resolve(batches: DataFrame, key: str = "uuid", order: str = SEQ) -> DataFrame:
     """One row per key: each column takes its value from the latest batch where it is not null."""
     cols = [c for c in batches.columns if c not in (key, order)]
-    return batches.groupBy(key).agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in cols]
-    )
+    return last_known(batches, [key], [order], {c: F.col(c) for c in cols}).drop("n_versions")
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
@@ -140,15 +155,9 @@ def business_key_merge(rows: DataFrame, decoded: DataFrame) -> tuple[DataFrame,
     )
     versions = with_business_key(stored.unionByName(msgs))
     has_key = F.col("project_key").isNotNull() & F.col("siret_key").isNotNull()
-    order = F.struct("__src", "uuid", "timestamp", "partition", "offset")
-
-    def value(c: str) -> Column:
-        v = known(F.col(c)) if c in DOUBLE_FIELDS else F.col(c)
-        return F.max_by(v, F.when(v.isNotNull(), order)).alias(c)
-
-    merged = versions.where(has_key).groupBy("project_key", "siret_key").agg(
-        F.count(F.lit(1)).alias("n_versions"), *[value(c) for c in RECORD_FIELDS]
-    )
+    order = ["__src", "uuid", "timestamp", "partition", "offset"]
+    values = {c: known(F.col(c)) if c in DOUBLE_FIELDS else F.col(c) for c in RECORD_FIELDS}
+    merged = last_known(versions.where(has_key), ["project_key", "siret_key"], order, values)
     apart = versions.where(~has_key).drop("project_key", "siret_key")
     return merged, apart
 
