@@ -130,6 +130,10 @@ def latest_partner_version(spark: SparkSession, folder: str) -> DataFrame:
     return messages.latest_partner_version(grant_messages(spark, folder))
 
 
+def funding_by_source_type(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.funding_by_source_type(grant_messages(spark, folder))
+
+
 def funding_by_region_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     return reports.funding_by_region(messages.decoded_as_rows(grant_messages(spark, folder)))
 

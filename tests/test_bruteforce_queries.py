@@ -247,3 +247,74 @@ def test_schema_drift_and_headers(spark):
     assert got == expected
     heads = jobs.header_normalization(spark, data_dir("sf0.1")).collect()
     assert all(r.column_name == py_identifier(r.raw_header) for r in heads)
+
+
+def _fold(text):
+    import unicodedata
+    return "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c)).lower()
+
+
+def test_keyword_search(spark):
+    rows = grant_rows(spark, FOLDER).toPandas()
+    word = _fold("hydrogène")
+
+    def hits(text):
+        if text is None:
+            return 0
+        t, n, i = _fold(text), 0, 0
+        while True:
+            i = t.find(word, i)
+            if i < 0:
+                return n
+            before = t[i - 1] if i > 0 else ""
+            after = t[i + len(word)] if i + len(word) < len(t) else ""
+            if not (before.isalnum() or after.isalnum()):
+                n += 1
+            i += 1
+
+    expected = {}
+    for u, a, b in zip(rows["uuid"], rows["libelle_projet"], rows["description_courte"]):
+        n = hits(a) + hits(b)
+        if n:
+            expected[u] = n
+    got = {r.uuid: r.n_hits for r in jobs.description_keyword_search(spark, FOLDER).collect()}
+    assert got == expected
+
+
+def test_word_counts(spark):
+    import re
+    import unicodedata
+    rows = grant_rows(spark, FOLDER).toPandas()
+    units = {(p.strip(), d) for p, d in zip(rows["code_projet"], rows["description_courte"]) if p is not None and d is not None}
+    occ, projects = {}, {}
+    for p, d in units:
+        for w in re.findall(r"[^\W\d_]+", unicodedata.normalize("NFC", d).lower()):
+            occ[w] = occ.get(w, 0) + 1
+            projects.setdefault(w, set()).add(p)
+    got = {r.word: (r.n_occurrences, r.n_projects) for r in jobs.description_word_counts(spark, FOLDER).collect()}
+    assert got == {w: (n, len(projects[w])) for w, n in occ.items()}
+
+
+def test_label_normalization(spark):
+    from test_parse_bruteforce import py_identifier
+    got = jobs.label_normalization(spark, data_dir("odd")).collect()
+    rows = grant_rows(spark, data_dir("odd")).toPandas()
+    for r in got:
+        assert r.normalized == py_identifier(r.value)
+        assert r.n_rows == (rows[r.column] == r.value).sum()
+    assert len(got) == sum(rows[c].dropna().nunique() for c in
+                           ["libelle_commune_etablissement", "acteur", "thematique", "type_de_projet"])
+
+
+def test_funding_by_source_type(spark):
+    d = _decoded(spark)
+    tags = [None if h is None else next((bytes(x["value"]).decode() for x in h if x["key"] == "source_type"), None)
+            for h in d["headers"]]
+    d["tag"] = tags
+    got = {(r.source_type, r.code_region): (r.n_messages, r.n_corrupt, r.n_projects)
+           for r in jobs.funding_by_source_type(spark, FOLDER).collect()}
+    expected = {}
+    for (tag, region), g in d.groupby([d["tag"].fillna("<none>"), d["code_region"].fillna(-1)]):
+        key = (None if tag == "<none>" else tag, None if region == -1 else int(region))
+        expected[key] = (len(g), int(g["corrupt"].sum()), g["code_projet"].dropna().str.strip().nunique())
+    assert got == expected
