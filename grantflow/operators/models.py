@@ -70,7 +70,7 @@ def overpayment_scores(rows: DataFrame, seed: int = 11) -> DataFrame:
         "label", (F.col("total_indus") > 0).cast("int")
     )
     train, test = labelled.where(~is_test()), labelled.where(is_test())
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, maxBins=256, seed=seed)
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=5, maxBins=256, seed=seed)
     model = Pipeline(stages=_stages(NUMERIC) + [gbt]).fit(train)
     scored = model.transform(test)
     return scored.select("uuid", "label", vector_to_array("probability")[1].alias("score"))
@@ -87,7 +87,7 @@ def duration_predictions(rows: DataFrame, seed: int = 11) -> DataFrame:
         "label", F.col("duree_du_projet_mois").cast("double")
     ).withColumn("project", F.trim("code_projet"))
     train, test = data.where(~is_test()), data.where(is_test())
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, maxBins=256, seed=seed)
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=5, maxBins=256, seed=seed)
     model = Pipeline(stages=_stages(NUMERIC) + [gbt]).fit(train)
     project_mean = train.where(F.col("project").isNotNull()).groupBy("project").agg(F.avg("label").alias("__pm"))
     scored = model.transform(test).join(project_mean, "project", "left")
