@@ -41,3 +41,17 @@ def date_format_kind(c: Column) -> Column:
         .when(c.rlike(DMY_SHAPE), F.when(dmy_ok, F.lit("dmy")).otherwise(F.lit("impossible")))
         .otherwise(F.lit("other"))
     )
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def ntz_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone (no session zone involved)."""
+    return F.timestamp_diff("MICROSECOND", _epoch(), c)
+
+
+def ntz_from_micros(us: Column) -> Column:
+    """The timestamp without time zone that many microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", us, _epoch())

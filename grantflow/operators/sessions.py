@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantflow.functions.dates import ntz_from_micros, ntz_micros
+
 
 def _micros(c):
-    return F.unix_micros(c.cast("timestamp"))
+    return ntz_micros(c.cast("timestamp_ntz"))
 
 
 def gap_sessions(df: DataFrame, ts: str, gap_seconds: int, bucket: str = "hour") -> DataFrame:
@@ -25,7 +27,7 @@ def gap_sessions(df: DataFrame, ts: str, gap_seconds: int, bucket: str = "hour")
     """
     gap = gap_seconds * 1_000_000
     counts = df.groupBy(F.col(ts).alias("ts")).agg(F.count(F.lit(1)).alias("n")).withColumn("us", _micros(F.col("ts")))
-    counts = counts.withColumn("bucket", F.date_trunc(bucket, F.col("ts").cast("timestamp")))
+    counts = counts.withColumn("bucket", F.floor(F.col("us") / F.lit(3_600_000_000 if bucket == "hour" else 86_400_000_000)))
     w = Window.partitionBy("bucket").orderBy("us")
     starts = F.coalesce(F.col("us") - F.lag("us").over(w) >= gap, F.lit(True))
     local = counts.withColumn("sid", F.sum(F.when(starts, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -45,7 +47,7 @@ def gap_sessions(df: DataFrame, ts: str, gap_seconds: int, bucket: str = "hour")
     )
     all_sessions = inner.unionByName(merged.select("first_us", "last_us", "n"))
     return all_sessions.select(
-        F.timestamp_micros("first_us").cast("timestamp_ntz").alias("session_start"),
-        F.timestamp_micros(F.col("last_us") + gap).cast("timestamp_ntz").alias("session_end"),
+        ntz_from_micros(F.col("first_us")).alias("session_start"),
+        ntz_from_micros(F.col("last_us") + gap).alias("session_end"),
         F.col("n").cast("bigint").alias("n_messages"),
     )
