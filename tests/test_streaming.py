@@ -111,3 +111,19 @@ def test_feed_stream_across_batches_equals_batch_feed(spark, workdir):
     expected = changes.change_feed(polls).drop("source_url", "poll_seq")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_time_results_do_not_depend_on_session_time_zone(spark):
+    from grantflow import jobs
+
+    folder = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = [sorted(map(tuple, f(spark, folder).collect()))
+                   for f in (jobs.stream_hourly_counts, jobs.stream_batch_bursts, jobs.message_replay_audit)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    plain = [sorted(map(tuple, f(spark, folder).collect()))
+             for f in (jobs.stream_hourly_counts, jobs.stream_batch_bursts, jobs.message_replay_audit)]
+    assert shifted == plain
