@@ -127,3 +127,26 @@ def test_time_results_do_not_depend_on_session_time_zone(spark):
     plain = [sorted(map(tuple, f(spark, folder).collect()))
              for f in (jobs.stream_hourly_counts, jobs.stream_batch_bursts, jobs.message_replay_audit)]
     assert shifted == plain
+
+
+def test_feed_stop_between_publish_and_state_save(spark, workdir):
+    from grantflow.operators import changes
+    from grantflow.sources.tables import api_polls
+    from grantflow.streaming import feed
+
+    polls = api_polls(spark, data_dir("sf0.01"))
+    polls.coalesce(1).write.parquet(f"{workdir}/landed")
+
+    def stream():
+        return spark.readStream.schema(polls.schema).parquet(f"{workdir}/landed")
+
+    def fail_once(state, path):
+        raise IOError("stopped before the snapshot was saved")
+
+    with pytest.raises(Exception):
+        feed.start_feed(stream(), f"{workdir}/topic", f"{workdir}/state", f"{workdir}/ck", state_writer=fail_once)
+    feed.start_feed(stream(), f"{workdir}/topic", f"{workdir}/state", f"{workdir}/ck")
+    got = feed.published_rows(spark, f"{workdir}/topic").drop("file_id", "corrupt", "source_type")
+    expected = changes.change_feed(polls).drop("source_url", "poll_seq")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
