@@ -1,0 +1,21 @@
+"""Intermediate results written once to the cluster's shared folder and read back."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from grantflow.session import checkpoint_root
+
+
+def shared_path(spark: SparkSession, label: str) -> str:
+    """A path under spark.checkpoint.dir that no other run uses; nothing is created yet."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet and reread: later steps neither recompute it nor depend on lost executors."""
+    path = shared_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
