@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Entries that a worker's tables hold before they start anew.
-CACHED_PIECES, CACHED_WORDS = 300_000, 500_000
+CACHED_PIECES, CACHED_WORDS = 700_000, 1_000_000
 
 _word = re.compile(r"([^\W\d_]+)([.,]*)\Z")
 

@@ -149,8 +149,8 @@ def answer(asked: DataFrame) -> DataFrame:
     return dealt.mapInArrow(task, "block long, shard int, said binary")
 
 
-SCHEMA = "block long, shard int, keys binary, groups binary, counts binary, node long, first long, text binary, runs binary, places binary"
-_TYPES = [pa.int64(), pa.int32(), *[pa.binary()] * 3, pa.int64(), pa.int64(), *[pa.binary()] * 3]
+SCHEMA = "block long, shard int, keys binary, groups binary, counts binary, node long, first long, runs binary, places binary"
+_TYPES = [pa.int64(), pa.int32(), *[pa.binary()] * 3, pa.int64(), pa.int64(), *[pa.binary()] * 2]
 
 
 def _batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +171,7 @@ def whole_runs(texts: DataFrame, length: int, shards: int) -> DataFrame:
             at = 0
             for names, r in parts:
                 sizes, cuts = (r.last - r.first + 1).astype("<u2"), np.searchsorted(r.text, np.arange(len(names) + 1)).tolist()
-                rows += [(block, TEXTS, None, None, None, node, start, None, sizes[a:b].tobytes(), place[at + a : at + b].astype("<u4").tobytes())
+                rows += [(block, TEXTS, None, None, None, node, start, sizes[a:b].tobytes(), place[at + a : at + b].astype("<u4").tobytes())
                          for (node, start), a, b in zip(names, cuts, cuts[1:]) if a < b]
                 at += len(sizes)
             yield from _batches(rows)
@@ -212,7 +212,7 @@ def by_block(blocks: DataFrame, answers: DataFrame, finish, schema: str, arrow:
             if out:
                 yield pa.RecordBatch.from_pylist(out, arrow)
 
-    texts = blocks.where(F.col("shard") == TEXTS).select("block", "shard", "node", "first", "text", "runs", "places")
+    texts = blocks.where(F.col("shard") == TEXTS).select("block", "shard", "node", "first", "runs", "places")
     both = answers.unionByName(texts, allowMissingColumns=True)
     return both.repartition("block").sortWithinPartitions("block", "shard").mapInArrow(task, schema)
 
@@ -235,15 +235,15 @@ def to_compare(coded: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def single_windows(texts: DataFrame, length: int, shards: int) -> DataFrame:
-    """Blocks of ``texts`` (``node``, ``text``, ``runs``): hashes of the windows to compare, and the texts with their places."""
+    """Blocks of ``texts`` (``node``, ``text``, ``runs``): hashes of the windows to compare, and what was said of each text."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def close() -> Iterator[pa.RecordBatch]:
             block, hashes = int.from_bytes(os.urandom(8), "little") >> 1, np.concatenate(keys)
             place, rows = deal(block, hashes, hashes, shards)
             at = 0
-            for (node, text, coded), k in zip(held, keys):
-                rows.append((block, TEXTS, None, None, None, node, 0, text, coded, place[at : at + len(k)].astype("<u4").tobytes()))
+            for (node, coded), k in zip(held, keys):
+                rows.append((block, TEXTS, None, None, None, node, 0, coded, place[at : at + len(k)].astype("<u4").tobytes()))
                 at += len(k)
             yield from _batches(rows)
 
@@ -255,9 +255,9 @@ def single_windows(texts: DataFrame, length: int, shards: int) -> DataFrame:
                 for k in range(0, len(text), PIECE) if len(starts) else ():
                     inside = starts[(starts >= k) & (starts < k + PIECE)] - k
                     found.append(Text(np.frombuffer(text[k : k + PIECE + length], np.uint8)).hashes(inside, inside + length))
-                held.append((node, text, coded))
+                held.append((node, coded))
                 keys.append(np.concatenate(found))
-                size += len(keys[-1]) + len(text) // 16
+                size += len(keys[-1]) + len(coded) // 8
                 if size >= BLOCK_KEYS:
                     yield from close()
                     held, keys, size = [], [], 0
@@ -289,22 +289,34 @@ def remove(docs: DataFrame, length: int = 200, shards: int | None = None) -> Dat
 
     def cut(row: dict, said: np.ndarray) -> list[dict]:
         triples, starts = to_compare(row["runs"])
-        content = np.frombuffer(row["text"], np.uint8)
         starts = starts[said[np.frombuffer(row["places"], "<u4")] & REPEATED > 0]
         first, last = triples[triples[:, 2] & REPEATED > 0, :2].T
-        depth = np.bincount(np.concatenate([first, starts]), minlength=len(content) + 1)
-        depth -= np.bincount(np.concatenate([last, starts]) + length, minlength=len(content) + 1)
-        gone = np.cumsum(depth)[:-1] > 0
-        edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
-        kept = hashlib.sha256(content[~gone].tobytes()).hexdigest()
-        return [{"node": row["node"], "n_removed": int(gone.sum()), "n_spans": len(edges), "kept_sha256": kept,
-                 "removed": [{"start": a, "end": b} for a, b in edges.tolist()]}]
+        first, end = np.concatenate([first, starts]), np.concatenate([last, starts]) + length
+        order = np.argsort(first, kind="stable")
+        first, end = first[order], np.maximum.accumulate(end[order])
+        new = np.flatnonzero(np.concatenate([[True], first[1:] > end[:-1]])) if len(first) else first
+        ends = end[np.append(new[1:], len(end)) - 1] if len(new) else new
+        return [{"node": row["node"], "removed": [{"start": a, "end": b} for a, b in zip(first[new].tolist(), ends.tolist())]}] if len(new) else []
 
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    done = by_block(windows, answer(windows.where(F.col("shard") < TEXTS)), cut,
-                    "node long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<start:long,end:long>>",
-                    pa.schema([("node", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("removed", span)]))
-    plain = named.select("doc_id", "node", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
-    return plain.join(done, "node", "left").select(
-        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
-        F.coalesce("kept_sha256", "whole").alias("kept_sha256"), "removed")
+    done = by_block(windows, answer(windows.where(F.col("shard") < TEXTS)), cut, "node long, removed array<struct<start:long,end:long>>",
+                    pa.schema([("node", pa.int64()), ("removed", span)]))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_bytes, n_removed, kept = [], [], []
+            for text, removed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                digest, at = hashlib.sha256(), 0
+                for s in removed or ():
+                    digest.update(text[at : s["start"]])
+                    at = s["end"]
+                digest.update(text[at:])
+                n_bytes.append(len(text))
+                n_removed.append(sum(s["end"] - s["start"] for s in removed or ()))
+                kept.append(digest.hexdigest())
+            spans = [len(s or ()) for s in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.int64()) for x in (n_bytes, n_removed, spans)), pa.array(kept, pa.string()), batch.column(2)],
+                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"])
+
+    return named.join(done, "node", "left").select("doc_id", "text", "removed").mapInArrow(
+        finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<start:long,end:long>>")

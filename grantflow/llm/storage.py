@@ -17,5 +17,5 @@ def shared_path(spark: SparkSession, label: str) -> str:
 def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet and reread: later steps neither recompute it nor depend on lost executors."""
     path = shared_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
