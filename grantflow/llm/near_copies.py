@@ -69,7 +69,7 @@ def signatures(texts: list[bytes], registers: int = BANDS * ROWS, width: int = 5
 
 def bands(points: np.ndarray, rows: int = ROWS) -> np.ndarray:
     """One 64-bit key per band of registers."""
-    x = words.mix(points.view(np.uint64)).reshape(len(points), -1, rows)
+    x = words.mix(points.view(np.uint64)).reshape(len(points), points.shape[1] // rows, rows)
     joined = (x * words.powers(rows, _PLACE)).sum(2, dtype=np.uint64)
     return words.mix(joined + np.arange(joined.shape[1], dtype=np.uint64)).view(np.int64)
 

@@ -95,7 +95,7 @@ def read(files: DataFrame, path: str, with_ids: bool = False) -> DataFrame:
     """One row per document of ``files``, as ``write`` lists them: doc_id, start, n_tokens, ids_crc32 and, if asked for, ids."""
     schema = T.StructType().add("doc_id", "long").add("start", "long").add("n_tokens", "long").add("ids_crc32", "long")
     if with_ids:
-        schema.add("ids", "array<long>")
+        schema.add("ids", T.ArrayType(T.LongType()))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(path)
