@@ -1,4 +1,4 @@
-"""Amount handling: NaN is missing, sums are exact to the cent."""
+"""Amount handling: NaN is missing, sums do not depend on the order of rows."""
 
 from __future__ import annotations
 
@@ -11,14 +11,27 @@ def known(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def amount_sum(c: Column) -> Column:
-    """Sum of an amount column skipping null and NaN; null over no values.
+def partial_sum(c: Column) -> Column:
+    """Sum of an amount column skipping null and NaN, in two parts that ``merged_sum`` can add up later.
 
-    Amounts are summed as DECIMAL(18,2) and returned as DOUBLE, so the result
-    does not depend on the order rows reach the aggregate (and so on the
-    partitioning), unlike a floating-point sum.
+    Amounts up to 1e20 are summed as decimals with eight digits after the point, so the result does not depend on the
+    order rows reach the aggregate. Only larger ones are summed as DOUBLE; none is left out.
     """
-    return F.sum(c.try_cast("decimal(18,2)")).cast("double")
+    exact = c.try_cast("decimal(28,8)")
+    return F.struct(F.sum(exact).alias("exact"), F.sum(F.when(exact.isNull(), known(c))).alias("large"))
+
+
+def merged_sum(part: Column) -> Column:
+    """The DOUBLE total of partial sums; null over no values."""
+    exact, large = F.sum(part["exact"]).cast("double"), F.sum(part["large"])
+    return F.coalesce(exact + large, exact, large)
+
+
+def amount_sum(c: Column) -> Column:
+    """Sum of an amount column skipping null and NaN, exact as in ``partial_sum``; null over no values."""
+    part = partial_sum(c)
+    exact = part["exact"].cast("double")
+    return F.coalesce(exact + part["large"], exact, part["large"])
 
 
 def amount_sum0(c: Column) -> Column:

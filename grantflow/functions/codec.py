@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.schema import DOUBLE_FIELDS, INT_FIELDS, RECORD_FIELDS, TEXT_FIELDS
-from grantflow.session import spread
 
-_NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-# A bare NaN token used as a value, which strict JSON does not allow.
-_BARE_NAN = r"([:\[,]\s*)NaN(?=\s*[,}\]])"
+# A bare NaN token used as a value, which strict JSON does not allow, and all before it since the last one. Quoted
+# strings are matched as a whole, so a NaN inside them stays.
+_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+"|N(?!aN))*+)NaN'
 
 
 def record_json(fields: list[str] | None = None) -> Column:
@@ -47,35 +46,26 @@ def header_value(headers: Column, name: str = "source_type") -> Column:
 
 
 def parse_value(value: Column) -> Column:
-    """The message value as a VARIANT; null when it is null, empty or not JSON."""
-    text = F.regexp_replace(value.cast("string"), _BARE_NAN, "$1null")
-    return F.try_parse_json(text)
+    """The message value as a VARIANT; null when it is null, empty, not UTF-8, not JSON or followed by other text."""
+    text = value.cast("string")
+    strict = F.when(text.contains("NaN"), F.regexp_replace(text, _BARE_NAN, "$1null")).otherwise(text)
+    return F.when(F.is_valid_utf8(text) & (F.rtrim(text).endswith("}") | ~F.ltrim(text).startswith("{")), F.try_parse_json(strict))
 
 
-def decoded_fields(v: Column, kinds: Column) -> list[Column]:
+def decoded_fields(v: Column) -> list[Column]:
     """The 34 typed fields read from a parsed value.
 
-    ``kinds`` is the value's type text from ``schema_of_variant``, computed
-    once per message (``OBJECT<a: STRING, b: BIGINT, ...>`` with a leading
-    ', ' instead of 'OBJECT<'), so each field's JSON type is a substring test.
-    Keys match field names exactly; a text field takes only a JSON string, a
-    number field only a JSON number, and an int field also a whole value such
-    as 24.0. Anything else gives null.
+    Keys match field names exactly; a text field takes only a JSON string, a number field only a JSON number, and an
+    int field also a whole value such as 24.0. Anything else gives null.
     """
     out = []
     for name in RECORD_FIELDS:
-        marker = f", {name}: "
-        present = F.instr(kinds, marker) > 0
-        kind = F.substring_index(F.substring_index(kinds, marker, -1), ",", 1)
         path = f"$.{name}"
+        kind = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
         if name in TEXT_FIELDS:
-            out.append(F.when(present & kind.startswith("STRING"), F.try_variant_get(v, path, "string")).alias(name))
+            out.append(F.when(kind == "STRING", F.try_variant_get(v, path, "string")).alias(name))
             continue
-        numeric = present & (
-            kind.startswith("BIGINT") | kind.startswith("DECIMAL") | kind.startswith("DOUBLE") | kind.startswith("INT")
-            | kind.startswith("FLOAT") | kind.startswith("SMALLINT") | kind.startswith("TINYINT")
-        )
-        d = F.when(numeric, F.try_variant_get(v, path, "double"))
+        d = F.when(kind.rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(v, path, "double"))
         if name in INT_FIELDS:
             whole = (d == F.floor(d)) & (F.abs(d) <= F.lit(2147483647.0))
             out.append(F.when(whole, d.cast("int")).alias(name))
@@ -92,7 +82,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     object; its 34 fields are then null.
     """
     keep = keep or []
-    parsed = spread(messages).select(
+    parsed = messages.select(
         *keep,
         header_value(F.col("headers")).alias("source_type"),
         parse_value(F.col("value")).alias("__v"),
@@ -104,9 +94,8 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
         (~is_object).alias("corrupt"),
         "source_type",
         F.when(is_object, F.col("__v")).alias("__v"),
-        F.when(is_object, F.concat(F.lit(", "), F.substring(F.col("__kinds"), 8, 1 << 30))).alias("__kinds"),
     )
-    fields = decoded_fields(F.col("__v"), F.col("__kinds"))
+    fields = decoded_fields(F.col("__v"))
     out = [F.col(c) for c in keep] + [F.col("corrupt"), F.col("source_type")] + fields
     # The record is produced by a generator so that later filters on decoded
     # fields stay above it: pushed below, each would repeat the JSON parse.

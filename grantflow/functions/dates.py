@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_TIME_SHAPE = r"(?s)^\d{4}-\d{2}-\d{2}T.*$"
-DMY_SHAPE = r"^\d{2}/\d{2}/\d{4}$"
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
+ISO_TIME_SHAPE = r"(?s)^\d{4}-\d{2}-\d{2}T.*\z"
+DMY_SHAPE = r"^\d{2}/\d{2}/\d{4}\z"
 
 
 def _try_to_date(c: Column, fmt: str) -> Column:

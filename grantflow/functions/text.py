@@ -56,7 +56,9 @@ def transliterate(c: Column) -> Column:
 
     Any other non-ASCII character is removed.
     """
-    out = F.translate(c, _TRANSLATE_FROM, _TRANSLATE_TO)
+    # Decomposed first, so that a letter with several marks folds alike however it was typed.
+    out = F.regexp_replace(icu_normalize(c, "NFD"), r"\p{M}+", "")
+    out = F.translate(out, _TRANSLATE_FROM, _TRANSLATE_TO)
     for src, dst in MULTI_LETTER:
         out = F.replace(out, F.lit(src), F.lit(dst))
     return F.regexp_replace(out, r"[^\x00-\x7F]", "")
@@ -85,11 +87,6 @@ def label_key(c: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(icu_normalize(c, "NFC"), r"\s+", " ")))
 
 
-def trimmed(c: Column) -> Column:
-    """Leading and trailing spaces removed; null stays null."""
-    return F.trim(c)
-
-
 def siret_key(c: Column) -> Column:
     """Establishment number with every space removed."""
     return F.regexp_replace(c, r"\s", "")

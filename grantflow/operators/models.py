@@ -23,6 +23,8 @@ from grantflow.functions.dates import read_date
 CATEGORICAL = ["type_de_projet", "programme", "thematique", "action", "volet", "type_etablissement", "naf_division",
                "code_departement"]
 
+LABEL_GROUPS = 250
+
 
 def is_test(c: str = "uuid"):
     return F.col(c).rlike("[ef]$")
@@ -46,7 +48,9 @@ def _features(rows: DataFrame) -> DataFrame:
     out = out.withColumn("f_contract_ratio", F.when(known(F.col("total_autorise")) > 0,
                                                     known(F.col("total_contractualise")) / F.col("total_autorise")))
     for c in CATEGORICAL:
-        out = out.withColumn(c, F.coalesce(F.lower(F.trim(F.col(c))), F.lit("")))
+        # However many spellings a label has, the trees see at most LABEL_GROUPS values.
+        label = F.coalesce(F.lower(F.trim(F.col(c))), F.lit(""))
+        out = out.withColumn(c, F.pmod(F.xxhash64(label), F.lit(LABEL_GROUPS)).cast("string"))
     # Trees split missing numbers off through a sentinel below every real value.
     for c in NUMERIC:
         out = out.withColumn(c, F.coalesce(F.nanvl(F.col(c), F.lit(None)), F.lit(-1.0)))
@@ -79,22 +83,20 @@ def overpayment_scores(rows: DataFrame, seed: int = 11) -> DataFrame:
 def duration_predictions(rows: DataFrame, seed: int = 11) -> DataFrame:
     """uuid, actual and predicted duration (months) for each test row.
 
-    Rows of one project share its duration, so a project's mean duration over
-    its training rows is the prediction when it has any; otherwise a
-    gradient-boosted regressor over type, programme, theme, amounts and dates.
+    A gradient-boosted regressor over type, programme, theme, amounts and dates; no
+    duration of another row of the project is used.
     """
     data = _features(rows.where(F.col("duree_du_projet_mois").isNotNull())).withColumn(
         "label", F.col("duree_du_projet_mois").cast("double")
-    ).withColumn("project", F.trim("code_projet"))
+    )
     train, test = data.where(~is_test()), data.where(is_test())
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=5, maxBins=256, seed=seed)
     model = Pipeline(stages=_stages(NUMERIC) + [gbt]).fit(train)
-    project_mean = train.where(F.col("project").isNotNull()).groupBy("project").agg(F.avg("label").alias("__pm"))
-    scored = model.transform(test).join(project_mean, "project", "left")
+    scored = model.transform(test)
     return scored.select(
         "uuid",
         F.col("duree_du_projet_mois").alias("actual"),
-        F.coalesce(F.col("__pm"), F.col("prediction")).alias("predicted"),
+        F.col("prediction").alias("predicted"),
     )
 
 

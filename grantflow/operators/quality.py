@@ -12,7 +12,7 @@ from grantflow.plans.reports import department_code
 from grantflow.schema import AMOUNT_FIELDS, DATE_FIELDS
 
 # Department codes of metropolitan France, Corsica and the overseas departments.
-DEPARTMENT_RE = r"^(0[1-9]|1[0-9]|2[1-9]|[3-8][0-9]|9[0-5]|2A|2B|97[1-6])$"
+DEPARTMENT_RE = r"^(0[1-9]|1[0-9]|2[1-9]|[3-8][0-9]|9[0-5]|2A|2B|97[1-6])\z"
 
 
 def _rule(name: str, failed: Column) -> Column:
@@ -22,7 +22,7 @@ def _rule(name: str, failed: Column) -> Column:
 def validation_failures(rows: DataFrame) -> DataFrame:
     """Rows breaking at least one format rule: uuid, the rule names (alphabetical), their number."""
     siret, siren = F.col("siret"), F.col("siren")
-    siret_ok, siren_ok = siret.rlike(r"^[0-9]{14}$"), siren.rlike(r"^[0-9]{9}$")
+    siret_ok, siren_ok = siret.rlike(r"^[0-9]{14}\z"), siren.rlike(r"^[0-9]{9}\z")
     amounts = [F.col(a) for a in AMOUNT_FIELDS]
     total, sub, ar = (known(F.col(c)) for c in ("total_autorise", "montants_autorises_subventions", "montants_autorises_ar"))
     filing, decision = (read_date(F.col(c)) for c in ("date_de_depot_dun_dossier_complet", "date_de_decision_initiale_pm"))
@@ -69,8 +69,8 @@ def identifier_checks(rows: DataFrame) -> DataFrame:
     return agg.select(
         "siret_key",
         "n_rows",
-        (k.rlike(r"^[0-9]{14}$") & luhn_ok(k)).alias("siret_check_ok"),
-        (siren_part.rlike(r"^[0-9]{9}$") & luhn_ok(siren_part)).alias("siren_check_ok"),
+        (k.rlike(r"^[0-9]{14}\z") & luhn_ok(k)).alias("siret_check_ok"),
+        (siren_part.rlike(r"^[0-9]{9}\z") & luhn_ok(siren_part)).alias("siren_check_ok"),
         "n_sirens",
     )
 
@@ -97,10 +97,11 @@ def label_variants(rows: DataFrame) -> DataFrame:
         rows.select(F.inline(triples))
         .where(F.col("code").isNotNull() & F.col("label").isNotNull())
         .distinct()
+        .withColumn("normalized", identifier(F.col("label")))
     )
     agg = distinct.groupBy("entity", "code").agg(
         F.count(F.lit(1)).alias("n_labels"),
-        F.count_distinct(identifier(F.col("label"))).alias("n_normalized"),
+        F.count_distinct("normalized").alias("n_normalized"),
         F.array_sort(F.collect_list("label")).alias("labels"),
     )
     return agg.where(F.col("n_labels") >= 2)

@@ -62,8 +62,10 @@ def near_duplicate_descriptions(rows: DataFrame, threshold: float = 0.8, bands:
     spaced = F.regexp_replace(F.lower(F.col("text")), r"[^\p{L}\p{N}]+", " ")
     gram = " ".join([r"[\p{L}\p{N}]+"] * shingle)
     shingles = F.array_distinct(F.regexp_extract_all(spaced, F.lit(r"(?<![\p{L}\p{N}])(?=(" + gram + "))"), 1))
+    # A text of fewer words is one shingle of all of them.
+    shingles = F.when(F.size(shingles) > 0, shingles).otherwise(F.array(F.trim(spaced)))
     sig_len = bands * rows_per_band
-    docs = docs.withColumn("sh", shingles).where(F.size("sh") > 0).select("doc", "rep_project", "sh").persist()
+    docs = docs.withColumn("sh", shingles).select("doc", "rep_project", "sh").persist()
     # MinHash: one row per (document, shingle hash), then one aggregate with a
     # min per hash function, which Spark code-generates and combines map-side.
     hashed = docs.select("doc", F.explode(F.transform("sh", lambda t: F.xxhash64(t))).alias("h"))

@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # A JSON object that repeats a key is valid; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -54,19 +56,3 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
-
-
-def spread(df):
-    """Give CPU-heavy work at least one partition per core.
-
-    A small landed file is one scan split, so decoding or parsing it would run
-    in a single task. When a batch DataFrame has fewer partitions than the
-    session's default parallelism it is round-robin repartitioned to it; on
-    large inputs, which already have many splits, nothing changes.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
