@@ -197,11 +197,11 @@ def scores(docs: DataFrame, held_out, shards: int | None = None) -> DataFrame:
     One row per document: doc_id, held_out, n_tokens, n_known (tokens that the training text has), train_tokens,
     base_score (single words with half a count added to each) and score. A text's end is a token, so null and empty
     texts have one. Without training texts every word is unknown. ``shards``, a power of two, says over how many parts
-    the words are dealt; by default eight for each shuffle partition.
+    the words are dealt; by default about as many as shuffle partitions.
     """
     spark = docs.sparkSession
     if shards is None:
-        shards = 8 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+        shards = 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
     blocks = saved(read(docs, held_out, shards), "blocks")
     answers = saved(answer(blocks.where((F.col("shard") >= 0) & (F.col("shard") < TEXTS)), shards), "answers")
 

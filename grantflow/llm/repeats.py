@@ -274,10 +274,10 @@ def remove(docs: DataFrame, length: int = 200, shards: int | None = None) -> Dat
     reach across documents. One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, and removed, the
     byte spans taken out (start, end). Null texts count as empty; texts shorter than ``length`` stay whole; rows with equal
     texts, whatever their ids, are repeats of each other. ``shards``, a power of two, says over how many parts the hashes
-    are dealt; by default eight for each shuffle partition.
+    are dealt; by default about as many as shuffle partitions.
     """
     if shards is None:
-        shards = 8 << (int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+        shards = 1 << (int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
     text = F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")
     named = docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("node", F.xxhash64("text"))
     blocks = saved(whole_runs(named.select("node", "text"), length, shards), "runs")
