@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.llm import words
+from grantflow.llm.blocks import BLOCK, pairs_of_blocks, runs_of
 from grantflow.llm.links import components
 from grantflow.llm.storage import saved
 
 #: 26 bands of 5 registers miss a pair of similarity 0.8 with a probability of 0.00003.
 BANDS, ROWS = 26, 5
+#: Bytes of text in a block of documents that are compared with another block.
+BLOCK_BYTES = 8 << 20
 
 _POINT, _PLACE = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
@@ -100,14 +103,49 @@ def similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return saved(both.mapInArrow(check, "a long, b long"), "similar")
 
 
+def uniting(texts: list[bytes], component: np.ndarray, part: np.ndarray, keys: np.ndarray, band: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links (first text, second text) that join all components which near copies in one band connect.
+
+    Only texts of different components are compared, and of different parts if there are two. Components that a link
+    joins count as one from then on. Texts that share one of the ``keys`` before ``band`` have met there.
+    """
+    text, shingle, times = bags(texts)
+    total = np.bincount(text, times, len(texts))
+    names, shingle = np.unique(shingle, return_inverse=True)
+    cuts = np.searchsorted(text, np.arange(len(texts) + 1))
+    sought, component, open_ = np.zeros(len(names), np.int64), component.copy(), np.ones(len(texts), bool)
+    before = keys[:, : int(np.flatnonzero(keys[0] == band)[0])]
+    several = part.min() < part.max()
+    _, of, members = np.unique(component, return_inverse=True, return_counts=True)
+    a, b = [], []
+    for i in np.argsort(members[of], kind="stable"):  # the largest component comes last and finds nothing left to do
+        open_[i] = False
+        other = open_ & (component != component[i]) & (np.minimum(total, total[i]) >= threshold * np.maximum(total, total[i]))
+        if several:
+            other &= part != part[i]
+        other[other] = ~(before[other] == before[i]).any(1)
+        if not other.any():
+            continue
+        own = slice(cuts[i], cuts[i + 1])
+        sought[shingle[own]] = times[own]
+        shared = np.add.reduceat(np.minimum(sought[shingle], times), cuts[:-1])
+        sought[shingle[own]] = 0
+        near = np.flatnonzero(other & (shared / (total + total[i] - shared) >= threshold))
+        joined, first = np.unique(component[near], return_index=True)
+        a += [i] * len(first)
+        b += near[first].tolist()
+        component[np.isin(component, joined)] = component[i]
+    return np.array(a, np.int64), np.array(b, np.int64)
+
+
 def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with a column class_id: the smallest doc_id among the documents that a chain of near copies joins.
 
     Equal texts are one class by their hash and enter the search once. Every text is first compared with the text
     that shares the most crowded bands with it; then, in bands that still hold several groups, texts of different
-    groups are compared. So no link between groups is missed and no pairs are made within a group. Null and empty
-    texts are equal to each other; texts of fewer than five words are one shingle; a null id never names a class
-    unless all its members' ids are null. All columns of ``docs`` stay.
+    groups are compared block by block. So no link between groups is missed and no pairs are made within a group.
+    Null and empty texts are equal to each other; texts of fewer than five words are one shingle; a null id never
+    names a class unless all its members' ids are null. All columns of ``docs`` stay.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     named = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("node"))
@@ -117,10 +155,11 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             for first, run in words.slices(t.encode() for t in batch.column("text").to_pylist()):
                 has, points = signatures(run)
                 keys = bands(points[has])
-                nodes = np.repeat(batch.column("node").to_numpy()[first : first + len(run)][has], keys.shape[1])
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(keys.reshape(-1))], ["node", "band"])
+                nodes = batch.column("node").to_numpy()[first : first + len(run)][has]
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(list(keys), pa.list_(pa.int64()))], ["node", "keys"])
 
-    kept = saved(named.select("text", "node").mapInArrow(sign, "node long, band long"), "bands")
+    signed = saved(named.select("text", "node").mapInArrow(sign, "node long, keys array<long>"), "signatures")
+    kept = signed.select("node", F.explode("keys").alias("band"))
     crowds = kept.groupBy("band").agg(F.count("node").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
     members = saved(kept.join(crowds.where("low < high").select("band", "n"), "band").distinct(), "members")
     texts = saved(named.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]).select("node", "text"), "texts")
@@ -131,11 +170,20 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     first = saved(nearest.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).where("a != b"), "pairs")
     links = similar(first, texts, threshold)
     found = members.select("node", "band").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = found.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    left, right = (saved(found.join(mixed, "band"), "open").select("band", F.col("node").alias(c), F.col("component").alias(f"in_{c}")) for c in "ab")
-    rest = left.join(right, "band").where("in_a < in_b").select("a", "b").distinct()
-    rest = rest.join(first, ["a", "b"], "left_anti").join(first.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
-    groups = components(links.union(similar(rest, texts, threshold)))
+    found = saved(found.join(texts.select("node", F.octet_length("text").alias("bytes")), "node"), "found")
+    mixed = found.groupBy("band").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"), F.count("node").alias("count"), F.sum("bytes").alias("bytes"))
+    mixed = mixed.where("lowest < highest").withColumn("n", F.ceil(F.greatest(F.col("count") / BLOCK, F.col("bytes") / BLOCK_BYTES)))
+    group = ["band", "low", "high"]
+    dealt = pairs_of_blocks(found.select("node", "band", "component"), mixed, ["band"])
+    dealt = dealt.join(texts.join(signed.dropDuplicates(["node"]), "node"), "node").repartition(*group).sortWithinPartitions(*group)
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for met in runs_of(batches, group):
+            col = lambda name: met.column(name).to_numpy()
+            a, b = uniting([t.encode() for t in met.column("text").to_pylist()], col("component"), col("part"), np.stack(col("keys")), col("band")[0], threshold)
+            yield pa.RecordBatch.from_arrays([pa.array(col("node")[a]), pa.array(col("node")[b])], ["a", "b"])
+
+    groups = components(links.union(saved(dealt.mapInArrow(unite, "a long, b long"), "united")))
 
     joined = named.select("doc_id", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = joined.groupBy("component").agg(F.min("doc_id").alias("class_id"))

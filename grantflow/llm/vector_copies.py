@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantflow.llm.blocks import BLOCK, pairs_of_blocks, runs_of
 from grantflow.llm.links import components
 from grantflow.llm.storage import saved
 from grantflow.llm.vectors import matrix, widen
 
 ROTATIONS, CODE_BITS, KEY_BITS = 4, 64, 16
-#: Vectors on which the rotations are fitted, and vectors of a key that are compared with as many others at once.
-SAMPLE, BLOCK = 10_000, 1024
+#: Vectors on which the rotations are fitted.
+SAMPLE = 10_000
 
 
 def fit(sample: np.ndarray, rotations: int = ROTATIONS, rounds: int = 30, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -103,36 +104,16 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95, sample: int = SAMP
     coded = saved(coded, "codes")
     entries = coded.select("node", F.posexplode("codes").alias("table", "key"))
     sizes = entries.groupBy("table", "key").count().where("count > 1")
-    n = F.ceil(F.col("count") / BLOCK).cast("int")
-    part = F.pmod(F.xxhash64("node", F.lit(1)), F.col("n")).cast("int")
-    dealt = entries.join(sizes, ["table", "key"]).select("node", "table", "key", n.alias("n")).withColumn("part", part)
-    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n") - 1))).select(
-        "node", "table", "key", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "part")
-    groups = ["table", "key", "low", "high"]
-    dealt = dealt.join(coded, "node").repartition(*groups).sortWithinPartitions(*groups, "part")
+    group = ["table", "key", "low", "high"]
+    dealt = pairs_of_blocks(entries, sizes.withColumn("n", F.ceil(F.col("count") / BLOCK)), ["table", "key"])
+    dealt = dealt.join(coded, "node").repartition(*group).sortWithinPartitions(*group, "part")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-            group = pa.Table.from_batches(held).combine_chunks()
-            col = lambda name: group.column(name).to_numpy()
+        for met in runs_of(batches, group):
+            col = lambda name: met.column(name).to_numpy()
             split = None if col("low")[0] == col("high")[0] else int((col("part") == col("low")[0]).sum())
             codes = np.stack(col("codes"))
-            return compare(int(col("table")[0]), col("node"), unit(matrix(group.column("embedding").combine_chunks())[1]), codes, col("copies"), split, threshold)
-
-        held, last = [], None
-        for batch in batches:
-            names = np.stack([batch.column(g).to_numpy() for g in groups], axis=1)
-            cuts = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(1)) + 1).tolist(), len(names)]
-            for a, b in zip(cuts, cuts[1:]):
-                if a < b:
-                    if held and tuple(names[a]) != last:
-                        if sum(map(len, held)) > 1:
-                            yield links(held)
-                        held = []
-                    held.append(batch.slice(a, b - a))
-                    last = tuple(names[a])
-        if held:
-            yield links(held)
+            yield compare(int(col("table")[0]), col("node"), unit(matrix(met.column("embedding").combine_chunks())[1]), codes, col("copies"), split, threshold)
 
     found = saved(dealt.mapInArrow(task, "node long, other long, links long"), "links")
     linked = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -30,6 +30,26 @@ def test_near_copies_share_a_class(documents):
     assert near_copies.classes(documents([])).count() == 0
 
 
+def test_classes_of_a_crowded_group_match_brute_force(documents, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 16)
+    random.seed(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(90):
+        words = list(base)
+        for at in random.sample(range(120), random.randint(1, 5)):
+            words[at] = f"x{random.randint(0, 3)}"
+        texts.append(" ".join(words))
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in np.flatnonzero(near_copies.similarity([texts[i].encode()] * len(texts), [t.encode() for t in texts]) >= 0.8):
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 90
+    found = near_copies.classes(documents(list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [r.class_id for r in found] == group
+
+
 def test_repeated_strings_match_brute_force(documents):
     random.seed(3)
     texts = []
