@@ -2,12 +2,14 @@
 
 A job reads the tables it needs from ``folder`` (``{folder}/{name}.parquet``),
 runs one plan of the library and returns the result DataFrame. Jobs that write
-(table loads, exports, state) write under the session's checkpoint folder.
+(table loads, exports, state) write under the session's checkpoint folder. Those
+that take ``work`` keep everything in that folder instead: run again with the
+same one, a stream resumes from its checkpoint and an export or table is replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from grantflow.operators import approx, changes, graph, messages, models, quality, table, text_search
@@ -189,9 +191,9 @@ def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return table.read_keyed(spark, path)
 
 
-def business_key_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def business_key_upsert(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Merge the decoded backlog into the table by project and partner; unkeyed rows kept apart."""
-    path = scratch_dir(spark, "business_key_table")
+    path = work or scratch_dir(spark, "business_key_table")
     decoded = messages.decode_messages(grant_messages(spark, folder), keep=["partition", "offset", "timestamp"])
     merged, apart = table.business_key_merge(grant_rows(spark, folder), decoded.persist())
     table.write_version(merged, f"{path}/merged")
@@ -199,9 +201,9 @@ def business_key_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return table.read_version(spark, f"{path}/merged")
 
 
-def table_compaction(spark: SparkSession, folder: str) -> DataFrame:
+def table_compaction(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Rewrite the table without replayed copies as a new committed version."""
-    path = scratch_dir(spark, "compacted_table")
+    path = work or scratch_dir(spark, "compacted_table")
     table.write_version(table.compact(grant_rows(spark, folder)), path)
     return table.read_version(spark, path)
 
@@ -214,15 +216,15 @@ def row_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     return table.row_fingerprints(grant_rows(spark, folder))
 
 
-def table_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+def table_csv_export(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Export the table to CSV and return how many rows were written."""
-    n = table.export_csv(grant_rows(spark, folder), scratch_dir(spark, "csv_export"))
+    n = table.export_csv(grant_rows(spark, folder), work or scratch_dir(spark, "csv_export"))
     return spark.createDataFrame([(n,)], "n_rows bigint")
 
 
-def partitioned_table_write(spark: SparkSession, folder: str) -> DataFrame:
+def partitioned_table_write(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Write the table partitioned by region and filing year; rows per partition read back."""
-    path = scratch_dir(spark, "partitioned_table")
+    path = work or scratch_dir(spark, "partitioned_table")
     table.write_partitioned(grant_rows(spark, folder), path)
     back = table.read_partitioned(spark, path)
     return back.groupBy("code_region", "filing_year").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -265,42 +267,57 @@ def label_normalization(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Publishing to the topic.
-def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
+def _report_published(spark: SparkSession, n: int, work: str) -> None:
+    """Keep the number of published messages beside the topic, as ``{work}/published``."""
+    spark.createDataFrame([(n,)], "n_published bigint").write.mode("overwrite").parquet(f"{work}/published")
+
+
+def topic_publish(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Publish every stored row as a batch-tagged message, then read each message back."""
-    topic_dir = scratch_dir(spark, "topic_publish")
+    work = work or scratch_dir(spark, "topic_publish")
     published = grant_rows(spark, folder).select(
         "uuid",
         F.lit(None).cast("binary").alias("key"),
         record_value().alias("value"),
         source_headers("batch").alias("headers"),
     )
-    published.write.mode("overwrite").parquet(topic_dir)
-    return messages.readback(spark.read.parquet(topic_dir))
+    count = Observation("topic_publish")
+    published.observe(count, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{work}/topic")
+    _report_published(spark, count.get["n"], work)
+    return messages.readback(spark.read.parquet(f"{work}/topic"))
 
 
-def api_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+def api_change_feed(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Stream the landed polls through the change feed: publish new rows, then save the snapshots."""
-    work = scratch_dir(spark, "api_change_feed")
+    work = work or scratch_dir(spark, "api_change_feed")
     polls_stream = landed_stream(spark, folder, "api_polls")
     feed.start_feed(polls_stream, f"{work}/topic", f"{work}/state", f"{work}/checkpoint", report_dir=f"{work}/report")
     return feed.reported_feed(spark, f"{work}/report", api_polls(spark, folder))
 
 
-def flat_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def flat_file_ingest(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Publish every record of the accepted ';' files once, tagged batch."""
-    work = scratch_dir(spark, "flat_file_ingest")
-    records, _ = pipelines.publish_flat_files(flat_files(spark, folder), f"{work}/topic", f"{work}/rejected")
+    work = work or scratch_dir(spark, "flat_file_ingest")
+    records, n = pipelines.publish_flat_files(flat_files(spark, folder), f"{work}/topic", f"{work}/rejected")
+    _report_published(spark, n, work)
     return records.select("file_id", "record_no", *RECORD_FIELDS)
 
 
-def polls_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Change feed to topic, topic to keyed table by a checkpointed stream; returns the table."""
-    work = scratch_dir(spark, "polls_to_table")
-    pipelines.publish_change_feed(api_polls(spark, folder), f"{work}/topic", f"{work}/state")
-    topic = pipelines.read_topic(spark, f"{work}/topic")
-    topic.write.mode("overwrite").parquet(f"{work}/landed")
-    stream = spark.readStream.schema(topic.schema).parquet(f"{work}/landed")
-    return load.load_backlog(stream, f"{work}/table", f"{work}/checkpoint", uuid_from_key=True)
+def polls_to_table(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Change feed to topic, topic to keyed table, each a checkpointed stream; returns the table."""
+    work = work or scratch_dir(spark, "polls_to_table")
+    feed.start_feed(landed_stream(spark, folder, "api_polls"), f"{work}/topic", f"{work}/state", f"{work}/feed_checkpoint", report_dir=f"{work}/report")
+    return load.load_backlog(pipelines.topic_stream(spark, f"{work}/topic"), f"{work}/table", f"{work}/load_checkpoint", uuid_from_key=True)
+
+
+def storage_format_switch(
+    spark: SparkSession, folder: str, work: str | None = None, topic_format: str = "json", table_format: str = "orc"
+) -> DataFrame:
+    """Publish the grant table and load it back, with topic and table kept in the named file formats."""
+    work = work or scratch_dir(spark, "storage_format_switch")
+    pipelines.publish_table(grant_rows(spark, folder), "batch", f"{work}/topic", topic_format)
+    stream = pipelines.topic_stream(spark, f"{work}/topic", topic_format)
+    return load.load_backlog(stream, f"{work}/table", f"{work}/checkpoint", table_format=table_format)
 
 
 # Streaming jobs over the topic backlog.
@@ -308,56 +325,56 @@ def _messages_stream(spark: SparkSession, folder: str) -> DataFrame:
     return landed_stream(spark, folder, "grant_messages")
 
 
-def topic_to_table_load(spark: SparkSession, folder: str) -> DataFrame:
+def topic_to_table_load(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Stream the backlog into the keyed table (checkpointed, retried) and return the table."""
-    work = scratch_dir(spark, "topic_to_table_load")
+    work = work or scratch_dir(spark, "topic_to_table_load")
     return load.load_backlog(_messages_stream(spark, folder), f"{work}/table", f"{work}/checkpoint")
 
 
-def stream_region_totals(spark: SparkSession, folder: str) -> DataFrame:
-    work = scratch_dir(spark, "stream_region_totals")
+def stream_region_totals(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    work = work or scratch_dir(spark, "stream_region_totals")
     monitors.region_totals(_messages_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
     return monitors.final_region_totals(spark, f"{work}/out")
 
 
-def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
-    work = scratch_dir(spark, "stream_lateness")
+def stream_hourly_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    work = work or scratch_dir(spark, "stream_lateness")
     monitors.lateness_monitor(_messages_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
     return monitors.final_hourly_counts(spark, f"{work}/out")
 
 
-def stream_late_messages(spark: SparkSession, folder: str) -> DataFrame:
-    work = scratch_dir(spark, "stream_lateness")
+def stream_late_messages(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    work = work or scratch_dir(spark, "stream_lateness")
     monitors.lateness_monitor(_messages_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
     return monitors.final_late_messages(spark, f"{work}/out")
 
 
-def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
-    work = scratch_dir(spark, "stream_dedup")
+def stream_dedup_messages(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    work = work or scratch_dir(spark, "stream_dedup")
     monitors.dedup(_messages_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
     return monitors.final_dedup(spark, f"{work}/out")
 
 
-def stream_new_projects(spark: SparkSession, folder: str) -> DataFrame:
-    work = scratch_dir(spark, "stream_new_projects")
+def stream_new_projects(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    work = work or scratch_dir(spark, "stream_new_projects")
     monitors.new_projects(_messages_stream(spark, folder), grant_rows(spark, folder), f"{work}/out", f"{work}/checkpoint")
     return monitors.final_new_projects(spark, f"{work}/out")
 
 
-def stream_batch_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    work = scratch_dir(spark, "stream_batch_bursts")
+def stream_batch_bursts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    work = work or scratch_dir(spark, "stream_batch_bursts")
     monitors.batch_timestamps(_messages_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
     return monitors.final_batch_bursts(spark, f"{work}/out")
 
 
-def large_grant_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    work = scratch_dir(spark, "large_grant_alerts")
+def large_grant_alerts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    work = work or scratch_dir(spark, "large_grant_alerts")
     monitors.large_grants(_messages_stream(spark, folder), f"{work}/out", f"{work}/checkpoint")
     return monitors.final_large_grants(spark, f"{work}/out")
 
 
-def incremental_region_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    work = scratch_dir(spark, "incremental_region_refresh")
+def incremental_region_refresh(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    work = work or scratch_dir(spark, "incremental_region_refresh")
     refresh.start(_messages_stream(spark, folder), grant_rows(spark, folder), f"{work}/state", f"{work}/checkpoint")
     return refresh.current(spark, f"{work}/state")
 

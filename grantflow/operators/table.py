@@ -5,7 +5,9 @@ written with overwrite, so repeating a batch (a retried or replayed
 micro-batch) rewrites it instead of adding to it. Reading resolves the batches
 by key: for each column the value of the latest batch where it is not null,
 so a null never erases a stored value. This is the file-store form of an
-upsert that ignores nulls, and it needs no MERGE support from the format.
+upsert that ignores nulls, and it needs no MERGE support from the format, so
+any file format that Spark writes will do; all readers and writers of one
+table name the same.
 
 Whole-table rewrites (compaction, merges) write a new version folder
 ``{path}/v=N``; a version counts once Spark's job commit has written its
@@ -45,15 +47,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def ensure_table(spark: SparkSession, path: str) -> None:
+def ensure_table(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
     """Create the keyed table folder with an empty first batch if absent; a second call changes nothing."""
     if not path_exists(spark, f"{path}/{SEQ}=0"):
-        spark.createDataFrame([], TABLE_SCHEMA).write.mode("overwrite").parquet(f"{path}/{SEQ}=0")
+        spark.createDataFrame([], TABLE_SCHEMA).write.mode("overwrite").format(fmt).save(f"{path}/{SEQ}=0")
 
 
-def write_batch(df: DataFrame, path: str, seq: int) -> None:
+def write_batch(df: DataFrame, path: str, seq: int, fmt: str = "parquet") -> None:
     """Write one batch of table rows as batch ``seq``, replacing an earlier attempt of that batch."""
-    df.select([F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMA.fields]).write.mode("overwrite").parquet(
+    df.select([F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMA.fields]).write.mode("overwrite").format(fmt).save(
         f"{path}/{SEQ}={seq}"
     )
 
@@ -86,10 +88,10 @@ def resolve(batches: DataFrame, key: str = "uuid", order: str = SEQ) -> DataFram
     return last_known(batches, [key], [order], {c: F.col(c) for c in cols}).drop("n_versions")
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+def read_keyed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The keyed table as stored: every batch resolved by uuid."""
     schema = T.StructType(list(TABLE_SCHEMA.fields) + [T.StructField(SEQ, T.LongType())])
-    batches = spark.read.schema(schema).parquet(path)
+    batches = spark.read.schema(schema).format(fmt).load(path)
     return resolve(batches).select(*TABLE_SCHEMA.fieldNames())
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -53,6 +52,11 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    make_folder(spark, path)
     return path
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder in the store that its path belongs to; an existing one stays as it is."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
