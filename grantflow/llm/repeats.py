@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.llm import words
-from grantflow.llm.storage import saved
+from grantflow.llm.storage import discard, saved
 
 #: Starts of a text that are handled at once; runs end there, which costs a few more single comparisons.
 PIECE = 1 << 20
@@ -286,6 +286,7 @@ def remove(docs: DataFrame, length: int = 200, shards: int | None = None) -> Dat
     marks = marks.distinct().groupBy("node").agg(F.array_sort(F.collect_list("runs")).alias("runs"))
     texts = named.select("node", "text").join(marks, "node").dropDuplicates(["node"])
     windows = saved(single_windows(texts, length, shards), "windows")
+    discard(blocks)
 
     def cut(row: dict, said: np.ndarray) -> list[dict]:
         triples, starts = to_compare(row["runs"])
