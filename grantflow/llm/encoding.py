@@ -7,8 +7,9 @@ tables of bounded size.
 
 from __future__ import annotations
 
+import json
 import os
-import re
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -17,7 +18,10 @@ from tokenizers import Tokenizer
 #: Entries that a worker's tables hold before they start anew.
 CACHED_PIECES, CACHED_WORDS = 700_000, 1_000_000
 
-_word = re.compile(r"([^\W\d_]+)([.,]*)\Z")
+#: Unseen words that are encoded as one text.
+JOINED_WORDS = 1000
+#: Letters before this one are Latin, Greek or Cyrillic and stay single letters in the vocabulary's normal form.
+BEYOND_CYRILLIC = "\u0530"
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -33,23 +37,39 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        suffix = json.loads(vocabulary)["model"]["end_of_word_suffix"]
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters only: many are encoded as one text and parted after the ids that end a word."""
+        out = []
+        for k in range(0, len(words), JOINED_WORDS):
+            (raw,) = self._ids([" ".join(words[k : k + JOINED_WORDS])])
+            ends = (4 * np.flatnonzero(self.ends_word[np.frombuffer(raw, "<u4")]) + 4).tolist()
+            out += [raw[a:b] for a, b in zip([0, *ends], ends)]
+        return out
 
     def _learn(self, missing: set[str]) -> None:
-        """Ids of new pieces. A plain word with points or commas after it is put together from those of both,
-        as case doesn't matter to the vocabulary; a capital sigma, whose lower form depends on its place, stays."""
-        parts = {}
+        """Ids of new pieces. A plain word with ASCII punctuation after it is put together from those of both, as case
+        doesn't matter to the vocabulary. Other scripts stay, as do a capital sigma, whose lower form depends on its
+        place, and a dotted capital I, which becomes a letter and a mark."""
+        known, parts, others = self.words, [], []
         for piece in missing:
-            m = _word.match(piece)
-            if m and m[1].isalpha() and "Σ" not in piece:
-                parts[piece] = (m[1].lower(), m[2])
+            word = piece.rstrip(string.punctuation)
+            if word.isalpha() and (word.isascii() or max(word) < BEYOND_CYRILLIC and "Σ" not in word and "İ" not in word):
+                parts.append((piece, word.lower(), piece[len(word) :]))
             else:
-                parts[piece] = (piece, "")
-        new = list({p for pair in parts.values() for p in pair if p not in self.words})
-        self.words.update(zip(new, self._ids(new)))
-        self.pieces.update((piece, self.words[a] + self.words[b]) for piece, (a, b) in parts.items())
+                others.append(piece)
+        words = list({word for _, word, _ in parts if word not in known})
+        known.update(zip(words, self._word_ids(words)))
+        rest = [x for x in {*others, *(tail for _, _, tail in parts)} if x not in known]
+        known.update(zip(rest, self._ids(rest)))
+        self.pieces.update((piece, known[word] + known[tail] if tail else known[word]) for piece, word, tail in parts)
+        self.pieces.update((piece, known[piece]) for piece in others)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens."""
