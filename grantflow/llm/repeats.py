@@ -91,11 +91,13 @@ def runs(texts: list[bytes], length: int) -> tuple[Runs, Text]:
     return Runs(of[first], first, last, gram[anchor[first]], text.hashes(first, last + length)), text
 
 
-def deal(block: int, keys: np.ndarray, groups: np.ndarray, shards: int) -> tuple[np.ndarray, list[tuple]]:
+def deal(block: int, keys: np.ndarray, groups: np.ndarray | None, shards: int) -> tuple[np.ndarray, list[tuple]]:
     """(place of each key among the block's distinct keys, one row of distinct keys, groups and counts per shard).
 
-    A key's shard follows from its group, so all keys of a group meet.
+    A key's shard follows from its group, so all keys of a group meet. Without ``groups`` each key is its own.
     """
+    alone = groups is None
+    groups = keys if alone else groups
     order = np.lexsort((keys, groups))
     keys, groups = keys[order], groups[order]
     new = np.ones(len(keys), bool)
@@ -106,7 +108,7 @@ def deal(block: int, keys: np.ndarray, groups: np.ndarray, shards: int) -> tuple
     keys, groups, counts = keys[at], groups[at], np.diff(np.append(at, len(keys)))
     shift = np.uint64(64 - shards.bit_length() + 1)
     cuts = np.searchsorted(groups >> shift, np.arange(shards + 1, dtype=np.uint64)).tolist()
-    rows = [(block, s, keys[a:b].tobytes(), (groups[a:b] >> np.uint64(16)).astype("<u4").tobytes(), counts[a:b].astype("<u4").tobytes())
+    rows = [(block, s, keys[a:b].tobytes(), None if alone else (groups[a:b] >> np.uint64(16)).astype("<u4").tobytes(), counts[a:b].astype("<u4").tobytes())
             for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
     return place, rows
 
@@ -119,7 +121,8 @@ def answer(asked: DataFrame) -> DataFrame:
     """
 
     def reply(rows: list[dict]) -> pa.RecordBatch:
-        keys, groups, counts = (np.concatenate([np.frombuffer(r[c], t) for r in rows]) for c, t in (("keys", "<u8"), ("groups", "<u4"), ("counts", "<u4")))
+        keys, counts = (np.concatenate([np.frombuffer(r[c], t) for r in rows]) for c, t in (("keys", "<u8"), ("counts", "<u4")))
+        groups = keys if rows[0]["groups"] is None else np.concatenate([np.frombuffer(r["groups"], "<u4") for r in rows])
         order = np.lexsort((keys, groups))
         k, g = keys[order], groups[order]
         other = np.ones(len(k), bool)
@@ -130,7 +133,7 @@ def answer(asked: DataFrame) -> DataFrame:
         different = np.bincount(np.cumsum(other) - 1, new)[np.cumsum(other) - 1]
         said = np.empty(len(k), np.uint8)
         said[order] = REPEATED * (total > 1) + COMPARE * (different > 1)
-        cuts = np.cumsum([0, *(len(r["groups"]) // 4 for r in rows)]).tolist()
+        cuts = np.cumsum([0, *(len(r["keys"]) // 8 for r in rows)]).tolist()
         return pa.RecordBatch.from_pydict({"block": [r["block"] for r in rows], "shard": pa.array([r["shard"] for r in rows], pa.int32()),
                                            "said": [said[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
 
@@ -240,7 +243,7 @@ def single_windows(texts: DataFrame, length: int, shards: int) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def close() -> Iterator[pa.RecordBatch]:
             block, hashes = int.from_bytes(os.urandom(8), "little") >> 1, np.concatenate(keys)
-            place, rows = deal(block, hashes, hashes, shards)
+            place, rows = deal(block, hashes, None, shards)
             at = 0
             for (node, coded), k in zip(held, keys):
                 rows.append((block, TEXTS, None, None, None, node, 0, coded, place[at : at + len(k)].astype("<u4").tobytes()))
