@@ -287,7 +287,7 @@ def remove(docs: DataFrame, length: int = 200, shards: int | None = None) -> Dat
     marks = by_block(blocks, answer(blocks.where(F.col("shard") < TEXTS)), marked, "node long, runs binary",
                      pa.schema([("node", pa.int64()), ("runs", pa.binary())]))
     marks = marks.distinct().groupBy("node").agg(F.array_sort(F.collect_list("runs")).alias("runs"))
-    texts = named.select("node", "text").join(marks, "node").dropDuplicates(["node"])
+    texts = named.select("node", "text").dropDuplicates(["node"]).join(marks, "node")
     windows = saved(single_windows(texts, length, shards), "windows")
     discard(blocks)
 
