@@ -230,11 +230,14 @@ def marked(row: dict, said: np.ndarray) -> list[dict]:
 
 
 def to_compare(coded: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(triples that ``marked`` made, the starts of all windows that must be compared)."""
+    """(triples that ``marked`` made, the ascending starts of all windows that must be compared).
+
+    The triples of a long text's pieces can come in any order.
+    """
     triples = np.frombuffer(coded, np.int64).reshape(-1, 3)
     first, last = triples[triples[:, 2] & COMPARE > 0, :2].T
     sizes = last - first + 1
-    return triples, np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    return triples, np.sort(np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()))
 
 
 def single_windows(texts: DataFrame, length: int, shards: int) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_rows import documents  # the fixture
@@ -50,11 +51,13 @@ def test_classes_of_a_crowded_group_match_brute_force(documents, monkeypatch):
     assert [r.class_id for r in found] == group
 
 
-def test_repeated_strings_match_brute_force(documents):
+@pytest.mark.parametrize("piece, most_words", [(repeats.PIECE, 60), (64, 400)])
+def test_repeated_strings_match_brute_force(documents, monkeypatch, piece, most_words):
+    monkeypatch.setattr(repeats, "PIECE", piece)
     random.seed(3)
     texts = []
     for i in range(40):
-        words = [random.choice("ab cd é ef gh".split()) for _ in range(random.randint(0, 60))]
+        words = [random.choice("ab cd é ef gh".split()) for _ in range(random.randint(0, most_words))]
         texts.append(" ".join(words + ([texts[-1][10:50]] if i % 3 == 2 else [])))
     texts += ["", None, texts[3], "ab" * 200, "x"]
     raw, n = [(t or "").encode() for t in texts], 12
