@@ -138,8 +138,10 @@ def uniting(texts: list[bytes], component: np.ndarray, part: np.ndarray, keys: n
     return np.array(a, np.int64), np.array(b, np.int64)
 
 
-def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with a column class_id: the smallest doc_id among the documents that a chain of near copies joins.
+def grouped(docs: DataFrame, threshold: float) -> DataFrame:
+    """``docs`` with columns _group, which tells groups apart whatever their ids, and class_id, a group's smallest doc_id.
+
+    A group is all documents that a chain of near copies joins.
 
     Equal texts are one class by their hash and enter the search once. Every text is first compared with the text
     that shares the most crowded bands with it; then, in bands that still hold several groups, texts of different
@@ -187,12 +189,19 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     joined = named.select("doc_id", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = joined.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    by_text = joined.select("node", "component").distinct().join(names, "component").select(F.col("node").alias("_node"), "class_id")
+    by_text = joined.select("node", "component").distinct().join(names, "component").select(F.col("node").alias("_node"), F.col("component").alias("_group"), "class_id")
     return docs.join(by_text, F.xxhash64(text) == F.col("_node")).drop("_node")
 
 
+def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with a column class_id: the smallest doc_id among the documents that a chain of near copies joins."""
+    return grouped(docs, threshold).drop("_group")
+
+
 def keep_one(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """One document of each class: that with the class's smallest id, or any one of several rows with that id."""
-    found = classes(docs, threshold)
-    named = found.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    return named.dropDuplicates(["doc_id", "class_id"]).select(*docs.columns)
+    """One document of each group of near copies: that with the smallest id, or any one of several rows with that id.
+
+    Groups stay apart even if their ids are equal or all null.
+    """
+    named = grouped(docs, threshold).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    return named.dropDuplicates(["_group"]).select(*docs.columns)

@@ -31,6 +31,12 @@ def test_near_copies_share_a_class(documents):
     assert near_copies.classes(documents([])).count() == 0
 
 
+def test_unlike_texts_stay_without_an_id_of_their_own(documents):
+    rows = [(None, "one text"), (None, "one text"), (None, "another text"), (None, None), (4, "a third"), (4, "a fourth"), (4, "a fourth")]
+    kept = near_copies.keep_one(documents(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, "another text"), (0, "one text"), (4, "a fourth"), (4, "a third")]
+
+
 def test_classes_of_a_crowded_group_match_brute_force(documents, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 16)
     random.seed(8)
