@@ -103,17 +103,18 @@ def similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return saved(both.mapInArrow(check, "a long, b long"), "similar")
 
 
-def uniting(texts: list[bytes], component: np.ndarray, part: np.ndarray, keys: np.ndarray, band: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def uniting(bag: tuple[np.ndarray, ...], component: np.ndarray, part: np.ndarray, keys: np.ndarray, band: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Links (first text, second text) that join all components which near copies in one band connect.
 
+    ``bag`` has (text index, shingle, number of times), by text; every text has shingles.
     Only texts of different components are compared, and of different parts if there are two. Components that a link
     joins count as one from then on. Texts that share one of the ``keys`` before ``band`` have met there.
     """
-    text, shingle, times = bags(texts)
-    total = np.bincount(text, times, len(texts))
+    text, shingle, times = bag
+    total = np.bincount(text, times, len(component))
     names, shingle = np.unique(shingle, return_inverse=True)
-    cuts = np.searchsorted(text, np.arange(len(texts) + 1))
-    sought, component, open_ = np.zeros(len(names), np.int64), component.copy(), np.ones(len(texts), bool)
+    cuts = np.searchsorted(text, np.arange(len(component) + 1))
+    sought, component, open_ = np.zeros(len(names), np.int64), component.copy(), np.ones(len(component), bool)
     before = keys[:, : int(np.flatnonzero(keys[0] == band)[0])]
     several = part.min() < part.max()
     _, of, members = np.unique(component, return_inverse=True, return_counts=True)
@@ -182,7 +183,7 @@ def grouped(docs: DataFrame, threshold: float) -> DataFrame:
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for met in runs_of(batches, group):
             col = lambda name: met.column(name).to_numpy()
-            a, b = uniting([t.encode() for t in met.column("text").to_pylist()], col("component"), col("part"), np.stack(col("keys")), col("band")[0], threshold)
+            a, b = uniting(bags([t.encode() for t in met.column("text").to_pylist()]), col("component"), col("part"), np.stack(col("keys")), col("band")[0], threshold)
             yield pa.RecordBatch.from_arrays([pa.array(col("node")[a]), pa.array(col("node")[b])], ["a", "b"])
 
     groups = components(links.union(saved(dealt.mapInArrow(unite, "a long, b long"), "united")))

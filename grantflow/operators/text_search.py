@@ -3,11 +3,21 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.functions.text import fold_accents, icu_normalize
+from grantflow.llm.blocks import BLOCK, pairs_of_blocks, runs_of
+from grantflow.llm.links import components
+from grantflow.llm.near_copies import uniting
+from grantflow.llm.storage import saved
+
+#: Word shingles in a block of descriptions that are compared with another block.
+BLOCK_SHINGLES = 1 << 20
 
 
 def fold_word(word: str) -> str:
@@ -39,16 +49,20 @@ def word_counts(rows: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n_occurrences"), F.count_distinct("project").alias("n_projects"))
 
 
-def near_duplicate_descriptions(rows: DataFrame, threshold: float = 0.8, bands: int = 8, rows_per_band: int = 4,
+def near_duplicate_descriptions(rows: DataFrame, threshold: float = 0.8, bands: int = 20, rows_per_band: int = 4,
                                 shingle: int = 3) -> DataFrame:
     """Pairs of projects whose descriptions are near copies (Jaccard similarity of word shingles).
 
     MinHash signatures are computed with JVM hash functions; each band of the
-    signature buckets the descriptions, and every description in a bucket is
-    paired with the bucket's smallest one only, so a bucket of k copies gives
-    k - 1 candidate pairs instead of k². Candidates are kept when their exact
-    Jaccard similarity reaches ``threshold``. Projects sharing an identical
-    description are linked to the first project holding it the same way.
+    signature buckets the descriptions, and 20 bands of 4 miss a pair of
+    similarity 0.8 with a probability of 0.00003. Every description is first
+    compared with its buckets' smallest ones. In buckets that then still hold
+    several groups, descriptions of different groups are compared block by
+    block. The pairs kept have an exact Jaccard similarity of at least
+    ``threshold`` and connect all near copies, directly or through others;
+    further pairs within a group are left out, so a group of k copies does not
+    give k² pairs. Projects sharing an identical description are linked to the
+    first project holding it.
     """
     units = (
         rows.select(F.trim("code_projet").alias("project"), "description_courte")
@@ -73,17 +87,40 @@ def near_duplicate_descriptions(rows: DataFrame, threshold: float = 0.8, bands:
     bucket_keys = [
         F.xxhash64(F.lit(b), *[F.col(f"m{b * rows_per_band + j}") for j in range(rows_per_band)]) for b in range(bands)
     ]
-    banded = sig.select("doc", F.posexplode(F.array(*bucket_keys)).alias("band", "bucket"))
-    reps = banded.groupBy("band", "bucket").agg(F.min("doc").alias("rep"))
-    cand = banded.join(reps, ["band", "bucket"]).where(F.col("doc") != F.col("rep")).select("doc", "rep").distinct()
-    a = docs.select(F.col("doc").alias("a_doc"), F.col("rep_project").alias("project_a"), F.col("sh").alias("a_sh"))
-    b = docs.select(F.col("doc").alias("b_doc"), F.col("rep_project").alias("project_b"), F.col("sh").alias("b_sh"))
-    scored = cand.join(a, cand["doc"] == a["a_doc"]).join(b, cand["rep"] == b["b_doc"]).select(
-        "project_a",
-        "project_b",
-        (F.size(F.array_intersect("a_sh", "b_sh")) / F.size(F.array_union("a_sh", "b_sh"))).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
+    signed = saved(sig.select("doc", F.array(*bucket_keys).alias("keys")), "signatures")
+    banded = signed.select("doc", F.explode("keys").alias("band"))
+    reps = banded.groupBy("band").agg(F.min("doc").alias("rep"))
+    cand = banded.join(reps, "band").where(F.col("doc") != F.col("rep")).select(F.col("doc").alias("a"), F.col("rep").alias("b")).distinct()
+    a = docs.select(F.col("doc").alias("a"), F.col("rep_project").alias("project_a"), F.col("sh").alias("a_sh"))
+    b = docs.select(F.col("doc").alias("b"), F.col("rep_project").alias("project_b"), F.col("sh").alias("b_sh"))
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        similarity = F.size(F.array_intersect("a_sh", "b_sh")) / F.size(F.array_union("a_sh", "b_sh"))
+        both = pairs.join(a, "a").join(b, "b").select("a", "b", "project_a", "project_b", similarity.alias("similarity"))
+        return saved(both.where(F.col("similarity") >= threshold), "similar")
+
+    first = scored(cand)
+    members = banded.withColumnRenamed("doc", "node").join(components(first), "node", "left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    hashed_sh = docs.select(F.col("doc").alias("node"), F.transform("sh", lambda t: F.xxhash64(t)).alias("sh"))
+    members = saved(members.join(hashed_sh.select("node", F.size("sh").alias("size")), "node"), "members")
+    mixed = members.groupBy("band").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"),
+                                        F.count("node").alias("count"), F.sum("size").alias("size")).where("lowest < highest")
+    mixed = mixed.withColumn("n", F.ceil(F.greatest(F.col("count") / BLOCK, F.col("size") / BLOCK_SHINGLES)))
+    group = ["band", "low", "high"]
+    dealt = pairs_of_blocks(members.select("node", "band", "component"), mixed, ["band"])
+    dealt = dealt.join(hashed_sh, "node").join(signed.withColumnRenamed("doc", "node"), "node")
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for met in runs_of(batches, group):
+            node, component, part, band, keys, sh = (met.column(c).to_numpy() for c in ("node", "component", "part", "band", "keys", "sh"))
+            text = np.repeat(np.arange(len(sh)), [len(x) for x in sh])
+            i, j = uniting((text, np.concatenate(sh), np.ones(len(text), np.int64)), component, part, np.stack(keys), band[0], threshold)
+            yield pa.RecordBatch.from_arrays([pa.array(node[i], pa.string()), pa.array(node[j], pa.string())], ["a", "b"])
+
+    united = dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(unite, "a string, b string")
+    near = first.unionByName(scored(united.distinct())).select("project_a", "project_b", "similarity")
     exact = units.join(docs.select("doc", "rep_project"), "doc").where(F.col("project") != F.col("rep_project")).select(
         F.col("project").alias("project_a"), F.col("rep_project").alias("project_b"), F.lit(1.0).alias("similarity")
     )
-    return scored.unionByName(exact).distinct()
+    return near.unionByName(exact).distinct()

@@ -1,12 +1,15 @@
 """Queries without reference SQL, checked against straightforward pandas versions of their rules."""
 
 import math
+import random
+import re
 
 import numpy as np
 import pandas as pd
 
 from conftest import data_dir
 from grantflow import jobs
+from grantflow.operators import text_search
 from grantflow.operators.messages import decode_messages
 from grantflow.schema import DOUBLE_FIELDS, RECORD_FIELDS
 from grantflow.sources.tables import grant_messages, grant_rows
@@ -318,3 +321,30 @@ def test_funding_by_source_type(spark):
         key = (None if tag == "<none>" else tag, None if region == -1 else int(region))
         expected[key] = (len(g), int(g["corrupt"].sum()), g["code_projet"].dropna().str.strip().nunique())
     assert got == expected
+
+
+def test_near_copies_of_descriptions_are_all_connected(spark, monkeypatch):
+    monkeypatch.setattr(text_search, "BLOCK", 16)
+    rng = random.Random(8)
+    texts = []
+    for _ in range(90):
+        words = [f"w{i}" for i in range(120)]
+        for at in rng.sample(range(120), rng.randint(1, 5)):
+            words[at] = f"x{rng.randint(0, 3)}"
+        texts.append(" ".join(words))
+    texts += ["two words", "Two, words!", "", "alone"]
+    bags = [{tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} for w in (re.findall(r"\w+", t.lower()) for t in texts)]
+
+    def groups(links):
+        of = list(range(len(texts)))
+        for i, j in links:
+            low, high = sorted((of[i], of[j]))
+            of = [low if g == high else g for g in of]
+        return of
+
+    similarity = {(i, j): len(a & b) / len(a | b) for i, a in enumerate(bags) for j, b in enumerate(bags)}
+    expected = groups(pair for pair, s in similarity.items() if s >= 0.8)
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "code_projet string, description_courte string")
+    found = {(int(r.project_a), int(r.project_b)): r.similarity for r in text_search.near_duplicate_descriptions(rows).collect()}
+    assert all(abs(similarity[pair] - s) < 1e-9 and s >= 0.8 for pair, s in found.items())
+    assert 4 < len(set(expected)) < 90 and groups(found) == expected
