@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.functions.text import fold_accents, icu_normalize
-from grantflow.llm.blocks import BLOCK, pairs_of_blocks, runs_of
-from grantflow.llm.links import components
-from grantflow.llm.near_copies import uniting
-from grantflow.llm.storage import saved
+from grantflow.operators.blocks import BLOCK, pairs_of_blocks, runs_of
+from grantflow.operators.links import components
+from grantflow.storage import saved
 
 #: Word shingles in a block of descriptions that are compared with another block.
 BLOCK_SHINGLES = 1 << 20
@@ -49,6 +48,35 @@ def word_counts(rows: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n_occurrences"), F.count_distinct("project").alias("n_projects"))
 
 
+def joining_pairs(shingles: list[np.ndarray], component: np.ndarray, part: np.ndarray, met: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Pairs of similar descriptions that join all components which near copies among ``shingles`` connect.
+
+    Descriptions of one component are never compared, nor those of one part if there are two, nor those that agree in
+    a column of ``met``: they shared an earlier bucket.
+    """
+    size = np.array([len(x) for x in shingles])
+    start = np.cumsum(size) - size
+    names, flat = np.unique(np.concatenate(shingles), return_inverse=True)
+    component, own, pairs = component.copy(), np.zeros(len(names), bool), []
+    two_parts = part.min() < part.max()
+    for i in range(len(size)):
+        other = component != component[i]
+        if two_parts:
+            other &= part != part[i]
+        other[other] = ~(met[other] == met[i]).any(1)
+        if not other.any():
+            continue
+        mine = flat[start[i] : start[i] + size[i]]
+        own[mine] = True
+        shared = np.add.reduceat(own[flat], start, dtype=np.int64)
+        own[mine] = False
+        for j in np.flatnonzero(other & (shared >= threshold * (size + size[i] - shared))):
+            if component[j] != component[i]:
+                pairs.append((i, int(j)))
+                component[component == component[j]] = component[i]
+    return pairs
+
+
 def near_duplicate_descriptions(rows: DataFrame, threshold: float = 0.8, bands: int = 20, rows_per_band: int = 4,
                                 shingle: int = 3) -> DataFrame:
     """Pairs of projects whose descriptions are near copies (Jaccard similarity of word shingles).
@@ -114,9 +142,9 @@ def near_duplicate_descriptions(rows: DataFrame, threshold: float = 0.8, bands:
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for met in runs_of(batches, group):
             node, component, part, band, keys, sh = (met.column(c).to_numpy() for c in ("node", "component", "part", "band", "keys", "sh"))
-            text = np.repeat(np.arange(len(sh)), [len(x) for x in sh])
-            i, j = uniting((text, np.concatenate(sh), np.ones(len(text), np.int64)), component, part, np.stack(keys), band[0], threshold)
-            yield pa.RecordBatch.from_arrays([pa.array(node[i], pa.string()), pa.array(node[j], pa.string())], ["a", "b"])
+            keys = np.stack(keys)
+            pairs = joining_pairs(list(sh), component, part, keys[:, : np.flatnonzero(keys[0] == band[0])[0]], threshold)
+            yield pa.RecordBatch.from_pydict({"a": pa.array([node[i] for i, _ in pairs], pa.string()), "b": pa.array([node[j] for _, j in pairs], pa.string())})
 
     united = dealt.repartition(*group).sortWithinPartitions(*group).mapInArrow(unite, "a string, b string")
     near = first.unionByName(scored(united.distinct())).select("project_a", "project_b", "similarity")
