@@ -46,10 +46,16 @@ def header_value(headers: Column, name: str = "source_type") -> Column:
 
 
 def parse_value(value: Column) -> Column:
-    """The message value as a VARIANT; null when it is null, empty, not UTF-8, not JSON or followed by other text."""
+    """The message value as a VARIANT array of it alone; null unless it is UTF-8 and could be a JSON object.
+
+    The JSON parser stops after the first value it meets. Inside brackets it reads on to the closing one, so text after
+    the object makes the parse fail or adds elements. Only text that itself closes the bracket needs the second parse,
+    inside braces, which it can't close as well.
+    """
     text = value.cast("string")
     strict = F.when(text.contains("NaN"), F.regexp_replace(text, _BARE_NAN, "$1null")).otherwise(text)
-    return F.when(F.is_valid_utf8(text) & (F.rtrim(text).endswith("}") | ~F.ltrim(text).startswith("{")), F.try_parse_json(strict))
+    alone = ~text.rlike(r"\}\s*\]") | F.try_parse_json(F.concat(F.lit('{"v":'), strict, F.lit("}"))).isNotNull()
+    return F.when(F.is_valid_utf8(text) & text.rlike(r"\}[ \t\r\n]*\z") & alone, F.try_parse_json(F.concat(F.lit("["), strict, F.lit("]"))))
 
 
 def decoded_fields(v: Column) -> list[Column]:
@@ -85,8 +91,10 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     parsed = messages.select(
         *keep,
         header_value(F.col("headers")).alias("source_type"),
-        parse_value(F.col("value")).alias("__v"),
+        parse_value(F.col("value")).alias("__values"),
     )
+    second = F.try_variant_get("__values", "$[1]", "variant")
+    parsed = parsed.select(*keep, "source_type", F.when(second.isNull(), F.try_variant_get("__values", "$[0]", "variant")).alias("__v"))
     typed = parsed.select(*keep, "source_type", "__v", F.schema_of_variant(F.col("__v")).alias("__kinds"))
     is_object = F.coalesce(F.col("__kinds").startswith("OBJECT<"), F.lit(False))
     flagged = typed.select(

@@ -40,11 +40,19 @@ def test_a_repeated_key_is_valid(spark):
     assert not decode(spark, b'{"acteur":"A","acteur":"B"}').corrupt
 
 
-@pytest.mark.parametrize("value", [b'{"code_projet":"A"} trailing', b'{"code_projet":"\xff"}', b"[1]", b""])
+@pytest.mark.parametrize("value", [
+    b'{"code_projet":"A"} trailing', b'{"code_projet":"\xff"}', b"[1]", b"", b'[{"code_projet":"A"}]', b'{"code_projet":"A"', b'"{}"',
+    b'{"code_projet":"A"} {"code_projet":"B"}', b'{"code_projet":"A"}, {"code_projet":"B"}', b'{"code_projet":"A"}}', b'\n{"code_projet":"A"} trailing',
+    b'{"code_projet":"A"}] {}', b'{"code_projet":"A"}, [{}]}'])
 def test_corrupt_values(spark, value):
     assert decode(spark, value).corrupt
 
 
+@pytest.mark.parametrize("value", [b'{"code_projet":"A"}\n', b'\r\n {"code_projet":"A"}\t\r\n ', b'{"x":[{"y":1} ],"code_projet":"A"}', b'{"x":"}] {","code_projet":"A"}'])
+def test_white_space_around_an_object_and_brackets_in_it_are_no_fault(spark, value):
+    assert (decode(spark, value).corrupt, decode(spark, value).code_projet) == (False, "A")
+
+
 @pytest.mark.parametrize("sep", [",", ";"])
 def test_stray_quotes_keep_the_record(spark, sep):
     body = "\n".join(sep.join(r) for r in [["code_projet", "acteur", "total_autorise"], ["P1", 'ecran 15" plat', "1"], ["P2", '"open', "2"], ["P3", f'"a{sep}\nb"', "12d"]])
