@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.llm import words
-from grantflow.llm.storage import discard, saved
+from grantflow.storage import discard, saved
 
 #: Starts of a text that are handled at once; runs end there, which costs a few more single comparisons.
 PIECE = 1 << 20

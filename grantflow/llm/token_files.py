@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grantflow.llm import encoding, simple8b
-from grantflow.llm.storage import saved, shared_path
+from grantflow.storage import saved, shared_path
 
 MAGIC = b"IDS8B\x00\x00\x01"
 #: A file is closed once it has this many ids; a document is never split over files.
