@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantflow.llm import language_model, mixing, near_copies, packing, personal_data, repeats, token_files, top_k, toxicity, vector_copies
+from grantflow.llm import centroids, contamination, language_model, mixing, near_copies, packing, personal_data, repeats, token_files, top_k, toxicity, vector_copies
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +62,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without strings of 200 bytes that occur elsewhere."""
     return repeats.remove(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, how tight each cluster and the whole clustering are, and a checksum of the centroid."""
+    placed, means = centroids.cluster(_table(spark, folder, "embeddings"))
+    inertia = dict(placed.groupBy("cluster").agg(F.sum("distance")).collect())
+    sums = centroids.literal([inertia.get(i) for i in range(len(means))], "array<long>")
+    names = centroids.literal([hashlib.sha256(",".join(map(str, m)).encode()).hexdigest() for m in means], "array<string>")
+    return placed.select("vec_id", "cluster", "distance", sums[F.col("cluster")].alias("cluster_inertia"),
+                         F.lit(sum(inertia.values())).cast("long").alias("inertia"), names[F.col("cluster")].alias("centroid_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat benchmark items, and which items these are."""
+    found = contamination.matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
