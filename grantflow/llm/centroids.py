@@ -1,6 +1,6 @@
 """Clusters of integer vectors, found with column expressions alone.
 
-``zip_with`` and ``aggregate`` give a vector's squared distance to each centroid of a literal array, ``array_min`` of
+``zip_with`` and ``aggregate`` give a vector's squared distances to the centroids of a literal array, ``array_min`` of
 structs picks the nearest, and one column sum per component moves the centroids. Only these sums, a row per cluster,
 reach the driver. All arithmetic is on whole numbers, so results don't depend on the order of rows.
 """
@@ -28,13 +28,18 @@ def literal(values: list, kind: str) -> Column:
 
 
 def nearest(centroids: list[list[int]]) -> Column:
-    """The struct (distance, cluster) of the centroid closest to ``v``; ties go to the smaller number."""
+    """The struct (distance, cluster) of the centroid closest to ``v``; ties go to the smaller number.
 
-    def reach(centroid: Column, number: Column) -> Column:
-        apart = F.zip_with("v", centroid, lambda a, b: a - b)
-        return F.struct(F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: total + d * d).alias("distance"), number.alias("cluster"))
-
-    return F.array_min(F.transform(literal(centroids, "array<array<long>>"), reach))
+    The squared distance is |c|² - 2 v·c + |v|². One ``aggregate`` over the components adds each one's part to the sums
+    of all centroids at once, so a component and a centroid cost one function call.
+    """
+    table = literal([[-2 * x for x in column] for column in zip(*centroids)], "array<array<long>>")
+    squares = literal([sum(x * x for x in c) for c in centroids], "array<long>")
+    parts = F.zip_with("v", table, lambda x, column: F.struct(x.alias("x"), column.alias("column")))
+    sums = F.aggregate(parts, squares, lambda sums, part: F.zip_with(sums, part["column"], lambda s, c: s + c * part["x"]))
+    own = F.aggregate("v", F.lit(0).cast("long"), lambda total, x: total + x * x)
+    best = F.array_min(F.transform(sums, lambda s, number: F.struct(s.alias("distance"), number.alias("cluster"))))
+    return F.struct((best["distance"] + own).alias("distance"), best["cluster"].alias("cluster"))
 
 
 def cluster(vectors: DataFrame, k: int = 40, rounds: int = 5, width: int = 64, scale: int = 256, seed: int = 2) -> tuple[DataFrame, list[list[int]]]:
