@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.llm import words
@@ -139,19 +139,21 @@ def uniting(bag: tuple[np.ndarray, ...], component: np.ndarray, part: np.ndarray
     return np.array(a, np.int64), np.array(b, np.int64)
 
 
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def grouped(docs: DataFrame, threshold: float) -> DataFrame:
-    """``docs`` with columns _group, which tells groups apart whatever their ids, and class_id, a group's smallest doc_id.
+    """(doc_id, node, component) of each row of ``docs``: its id, the hash of its text and its group.
 
-    A group is all documents that a chain of near copies joins.
+    A group is all documents that a chain of near copies joins; its name tells it apart whatever its ids.
 
     Equal texts are one class by their hash and enter the search once. Every text is first compared with the text
     that shares the most crowded bands with it; then, in bands that still hold several groups, texts of different
     groups are compared block by block. So no link between groups is missed and no pairs are made within a group.
-    Null and empty texts are equal to each other; texts of fewer than five words are one shingle; a null id never
-    names a class unless all its members' ids are null. All columns of ``docs`` stay.
+    Null and empty texts are equal to each other; texts of fewer than five words are one shingle.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    named = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("node"))
+    named = docs.select(F.col("doc_id").cast("long"), _text().alias("text"), F.xxhash64(_text()).alias("node"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,21 +190,29 @@ def grouped(docs: DataFrame, threshold: float) -> DataFrame:
 
     groups = components(links.union(saved(dealt.mapInArrow(unite, "a long, b long"), "united")))
 
-    joined = named.select("doc_id", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = joined.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    by_text = joined.select("node", "component").distinct().join(names, "component").select(F.col("node").alias("_node"), F.col("component").alias("_group"), "class_id")
-    return docs.join(by_text, F.xxhash64(text) == F.col("_node")).drop("_node")
+    return named.select("doc_id", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with a column class_id: the smallest doc_id among the documents that a chain of near copies joins."""
-    return grouped(docs, threshold).drop("_group")
+    """``docs`` with a column class_id: the smallest doc_id among the documents that a chain of near copies joins.
+
+    It is null only where all these ids are null. A class_id that ``docs`` has already is replaced.
+    """
+    joined = grouped(docs, threshold)
+    names = joined.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+    by_text = joined.select("node", "component").distinct().join(names, "component").select("node", "class_id")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(_text()).alias("node")).join(by_text, "node")
+    return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "class_id"], "class_id")
 
 
 def keep_one(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One document of each group of near copies: that with the smallest id, or any one of several rows with that id.
 
-    Groups stay apart even if their ids are equal or all null.
+    Groups stay apart even if their ids are equal or all null. Which rows stay is decided from ids and hashes; only then
+    are the rows themselves shuffled, once.
     """
-    named = grouped(docs, threshold).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    return named.dropDuplicates(["_group"]).select(*docs.columns)
+    key = F.xxhash64(F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("none")), "node").alias("key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first")
+    kept = grouped(docs, threshold).groupBy("component").agg(first).select("first.*").select(key)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(_text()).alias("node")).select("row", key)
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

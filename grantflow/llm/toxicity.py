@@ -14,11 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Word voters that are kept, and labelled documents on which the label model and the classifier are fitted.
-LEXICON, SAMPLE = 384, 20_000
+from grantflow.storage import discard, saved
+
+#: About as many labelled documents, chosen by a hash of their ids, teach the lexicon, and the label model and classifier.
+TAUGHT, SAMPLE = 100_000, 20_000
 #: A word joins the lexicon if its documents' labels are this unlikely (as a logarithm) for a word without meaning; about
 #: one in a million words is by chance.
 EVIDENCE = 14
@@ -103,14 +105,34 @@ def fit_linear(x: np.ndarray, q: np.ndarray, ridge: float = 1.0, steps: int = 25
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, lexicon: int = LEXICON, sample: int = SAMPLE) -> Classifier:
-    """A classifier learnt from the documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
+def distinct_terms(found: dict[str, tuple[int, int]]) -> list[str]:
+    """``found`` (documents by term, toxic and clean) without terms that fire in the same documents as a beginning of theirs."""
+    return sorted(t for t, n in found.items() if all(found.get(t[:k] + "*") != n for k in BEGINNINGS if k < len(t.rstrip("*"))))
+
 
-    Words are counted over all of these; the label model and the classifier see at most ``sample`` of them, chosen by
-    a hash. Rows without an id or a label teach nothing. Without any, every text scores the prior of one in a hundred.
+def fit(docs: DataFrame, labels: DataFrame, taught: int = TAUGHT, sample: int = SAMPLE) -> Classifier:
+    """A classifier learnt from documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
+
+    About ``taught`` labelled documents teach the lexicon and about ``sample`` of them the label model and the
+    classifier; up to these numbers all do. They are chosen by a hash of the id, so only ids travel before texts are
+    read. Every term with enough evidence becomes a voter. Rows without an id or a label teach nothing. Without any
+    toxic or any clean document, every text scores the prior of one in a hundred.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    taught = docs.select("doc_id", F.col("text").cast("string")).join(known, "doc_id")
+    covered = max(known.count(), 1)
+
+    def chosen(n: int) -> Column:
+        return F.xxhash64("doc_id") <= min(2**63 - 1, int(2**64 * (n / covered)) - 2**63)
+
+    rows = saved(docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(known.where(chosen(taught))), "doc_id"), "taught")
+    try:
+        return learnt(rows, rows.where(chosen(sample)))
+    finally:
+        discard(rows)
+
+
+def learnt(taught: DataFrame, sample: DataFrame) -> Classifier:
+    """A classifier whose lexicon comes from ``taught`` and whose weights come from ``sample``, both (``text``, ``toxic``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,15 +151,14 @@ def fit(docs: DataFrame, labels: DataFrame, lexicon: int = LEXICON, sample: int
         return Classifier((), (0.0,) * (len(PATTERNS) + 1) + (float(np.log(0.01 / 0.99)),))
     lift = F.log(F.col("toxic") / (F.col("toxic") + F.col("clean") + 0.5) * ((toxic + clean) / toxic))
     counts = counts.withColumn("evidence", F.col("toxic") * lift)
-    best = counts.where((F.col("evidence") > EVIDENCE) & (F.col("toxic") > 4 * F.col("clean"))).orderBy(F.col("evidence").desc(), "term").limit(lexicon).collect()
-    words = [r["term"] for r in best]
-    rows = taught.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    best = counts.where((F.col("evidence") > EVIDENCE) & (F.col("toxic") > 4 * F.col("clean"))).collect()
+    words = distinct_terms({r["term"]: (r["toxic"], r["clean"]) for r in best})
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"fired": [np.packbits(v.astype(bool)).tobytes() for v in votes(batch.column(0).to_pylist(), words)]})
 
-    packed = rows.select("text").mapInArrow(vote, "fired binary").collect()
+    packed = sample.select("text").mapInArrow(vote, "fired binary").collect()
     fired = np.unpackbits(np.frombuffer(b"".join(r[0] for r in packed), np.uint8).reshape(len(packed), -1), axis=1)
     fired = fired[:, : len(words) + len(PATTERNS)].astype(float)
     q = label_model(fired, toxic / (toxic + clean))

@@ -37,6 +37,13 @@ def test_unlike_texts_stay_without_an_id_of_their_own(documents):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, "another text"), (0, "one text"), (4, "a fourth"), (4, "a third")]
 
 
+def test_columns_of_the_same_names_stay_or_are_replaced(documents):
+    docs = documents([(2, "one text"), (1, "one text"), (3, "another")]).withColumns({"class_id": F.lit("old"), "component": F.lit("c"), "key": F.lit("k")})
+    assert sorted((r.doc_id, r.class_id, r.node, r.component, r.key) for r in near_copies.classes(docs).collect()) == [
+        (1, 1, "x", "c", "k"), (2, 1, "x", "c", "k"), (3, 3, "x", "c", "k")]
+    assert sorted((r.doc_id, r.class_id) for r in near_copies.keep_one(docs).collect()) == [(1, "old"), (3, "old")]
+
+
 def test_classes_of_a_crowded_group_match_brute_force(documents, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK", 16)
     random.seed(8)

@@ -47,6 +47,11 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.held_out_scores(df.select("doc_id", "text").limit(0), df.select("doc_id", "toxic")).count() == 0
 
 
+def test_terms_that_fire_alike_vote_once():
+    found = {"moron": (9, 0), "moro*": (9, 0), "scum": (8, 1), "scums": (2, 0), "lowlife": (7, 0), "lowl*": (9, 2), "lowli*": (7, 0)}
+    assert toxicity.distinct_terms(found) == ["lowl*", "lowli*", "moro*", "scum", "scums"]
+
+
 def test_language_model(documents):
     random.seed(6)
     rows = []
