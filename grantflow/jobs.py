@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from grantflow.operators import approx, changes, graph, messages, models, quality, table, text_search
+from grantflow.operators import approx, centrality, changes, graph, messages, models, quality, recovery, table, text_search
 from grantflow.functions.codec import record_value, source_headers
-from grantflow.plans import pipelines, reports
+from grantflow.plans import partnerships, pipelines, positions, reports, star_schema
 from grantflow.schema import RECORD_FIELDS
 from grantflow.session import scratch_dir
 from grantflow.sources import fetch
@@ -105,6 +105,15 @@ def geo_grid_funding(spark: SparkSession, folder: str) -> DataFrame:
     return reports.geo_grid_funding(grant_rows(spark, folder))
 
 
+def interregional_partnerships(spark: SparkSession, folder: str) -> DataFrame:
+    return partnerships.region_pairs(grant_rows(spark, folder))
+
+
+def dashboard_star_schema(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Write the fact table and its four dimensions, check every fact key, and return all members."""
+    return star_schema.build(grant_rows(spark, folder), work or scratch_dir(spark, "star_schema"))
+
+
 # Topic backlog.
 def message_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages; unreadable ones are also written to a quarantine folder."""
@@ -140,6 +149,22 @@ def funding_by_region_from_messages(spark: SparkSession, folder: str) -> DataFra
     return reports.funding_by_region(messages.decoded_as_rows(grant_messages(spark, folder)))
 
 
+def month_end_funding_position(spark: SparkSession, folder: str) -> DataFrame:
+    return positions.month_end_position(grant_messages(spark, folder))
+
+
+def lost_message_recovery(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Messages that never reached the table; the repaired table and their number are written to ``work``."""
+    work = work or scratch_dir(spark, "lost_message_recovery")
+    rows = grant_rows(spark, folder)
+    lost = recovery.lost_messages(grant_messages(spark, folder), rows)
+    count = Observation("recovered")
+    found = recovery.recovered_rows(lost).observe(count, F.count(F.lit(1)).alias("n"))
+    table.write_version(rows.unionByName(found), f"{work}/table")
+    spark.createDataFrame([(count.get["n"],)], "n_recovered bigint").write.mode("overwrite").parquet(f"{work}/recovered")
+    return lost.select("partition", "offset", "timestamp", "source_type", "code_projet", "siret", "total_autorise")
+
+
 # Polled snapshots and flat files.
 def csv_snapshot_parse(spark: SparkSession, folder: str) -> DataFrame:
     return parse_bodies(changes.successful(api_polls(spark, folder)), keep=["file_id", "source_url", "poll_seq"])
@@ -405,6 +430,10 @@ def partner_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.partner_components(grant_rows(spark, folder))
 
 
+def firm_project_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    return centrality.firm_ranks(grant_rows(spark, folder))
+
+
 def actor_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return graph.actor_entities(grant_rows(spark, folder))
 
