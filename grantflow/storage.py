@@ -7,7 +7,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantflow.session import checkpoint_root
+from grantflow.session import checkpoint_root, setting
 
 
 #: Has Spark delete the shuffle files of a query as soon as it ends, not when the driver next collects its garbage.
@@ -23,13 +23,9 @@ def shared_path(spark: SparkSession, label: str) -> str:
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as Parquet and reread: later steps neither recompute it nor depend on lost executors."""
-    path, conf = shared_path(df.sparkSession, label), df.sparkSession.conf
-    before = conf.get(_CLEANUP, None)
-    conf.set(_CLEANUP, "true")
-    try:
+    path = shared_path(df.sparkSession, label)
+    with setting(df.sparkSession, _CLEANUP, "true"):
         df.write.option("compression", "zstd").parquet(path)
-    finally:
-        conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
     back = df.sparkSession.read.schema(df.schema).parquet(path)
     _written[back] = path
     return back

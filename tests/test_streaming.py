@@ -1,6 +1,7 @@
 """Checkpointed table load: restarts, retries, empty batches; monitors against batch answers."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -150,3 +151,48 @@ def test_feed_stop_between_publish_and_state_save(spark, workdir):
     expected = changes.change_feed(polls).drop("source_url", "poll_seq")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def _published(spark, topic_dir):
+    from grantflow.streaming import feed
+
+    return feed.published_rows(spark, topic_dir).drop("file_id", "corrupt", "source_type")
+
+
+def test_polls_that_land_in_reverse_give_the_same_feed(spark, workdir):
+    import os
+
+    from grantflow.operators import changes
+    from grantflow.sources.tables import api_polls
+    from grantflow.streaming import feed
+
+    polls = api_polls(spark, data_dir("sf0.1"))
+    for n in range(8, 0, -1):
+        polls.where(F.col("poll_seq") == n).coalesce(1).write.parquet(f"{workdir}/landed/{n}")
+        for name in os.listdir(f"{workdir}/landed/{n}"):
+            os.utime(f"{workdir}/landed/{n}/{name}", (2e9 - n, 2e9 - n))
+    stream = spark.readStream.schema(polls.schema).option("maxFilesPerTrigger", 3).option("recursiveFileLookup", "true").parquet(f"{workdir}/landed")
+    feed.start_feed(stream, f"{workdir}/topic", f"{workdir}/state", f"{workdir}/ck")
+    got, expected = _published(spark, f"{workdir}/topic"), changes.change_feed(polls).drop("source_url", "poll_seq")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_poll_that_never_lands_is_waited_for_and_then_left_out(spark, workdir):
+    from grantflow.operators import changes
+    from grantflow.sources.tables import api_polls
+    from grantflow.streaming import feed
+
+    polls = api_polls(spark, data_dir("sf0.01")).where("http_status = 200 and body is not null").limit(4)
+    polls = polls.withColumn("poll_seq", F.row_number().over(Window.partitionBy("source_url").orderBy("poll_seq"))).persist()
+    kept = polls.where("poll_seq != 2")
+
+    def run(rows, name, patience):
+        rows.coalesce(1).write.parquet(f"{workdir}/landed/{name}")
+        stream = spark.readStream.schema(polls.schema).option("recursiveFileLookup", "true").parquet(f"{workdir}/landed")
+        feed.start_feed(stream, f"{workdir}/topic", f"{workdir}/state", f"{workdir}/ck", patience=patience)
+        return _published(spark, f"{workdir}/topic").count()
+
+    assert run(kept, "a", 0.001) == changes.change_feed(polls.where("poll_seq = 1")).count()
+    other = polls.where("poll_seq = 1").withColumn("source_url", F.lit("file:///another")).withColumn("file_id", F.col("file_id") + 1000)
+    assert run(other, "b", 0.001) == changes.change_feed(kept).count() + changes.change_feed(other).count()
