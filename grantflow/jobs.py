@@ -212,6 +212,7 @@ def keyed_upsert(spark: SparkSession, folder: str) -> DataFrame:
     rows = grant_rows(spark, folder)
     table.ensure_table(spark, path)
     table.write_batch(rows, path, 1)
+    table.fold(spark, path)
     table.write_batch(table.revision_batch(table.read_keyed(spark, path)), path, 2)
     return table.read_keyed(spark, path)
 

@@ -9,6 +9,11 @@ upsert that ignores nulls, and it needs no MERGE support from the format, so
 any file format that Spark writes will do; all readers and writers of one
 table name the same.
 
+``fold`` merges all batches so far into a base, ``{path}/base-N-B``: one row
+per key, in B buckets by key. A read then shuffles only the batches after N
+and meets them with the base bucket by bucket. Folded batches and older bases
+are no longer read, and stay until the table's owner removes them.
+
 Whole-table rewrites (compaction, merges) write a new version folder
 ``{path}/v=N``; a version counts once Spark's job commit has written its
 ``_SUCCESS`` marker, so readers never see a partial table.
@@ -16,6 +21,9 @@ Whole-table rewrites (compaction, merges) write a new version folder
 
 from __future__ import annotations
 
+import uuid
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +35,10 @@ from grantflow.operators.messages import with_business_key
 from grantflow.schema import DOUBLE_FIELDS, RECORD_FIELDS, TABLE_SCHEMA
 
 SEQ = "seq"
+#: Stored bytes a bucket of the base may reach before the next fold doubles their number.
+BUCKET_BYTES = 256 << 20
+#: Stored bytes of newer batches per bucket that a read may hold in memory; beyond, it sorts them instead.
+CHANGE_BYTES = 16 << 20
 
 
 def _fs(spark: SparkSession, path: str):
@@ -60,9 +72,12 @@ def write_batch(df: DataFrame, path: str, seq: int, fmt: str = "parquet") -> Non
     )
 
 
+def batch_numbers(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in list_children(spark, path) if n.startswith(f"{SEQ}="))
+
+
 def next_seq(spark: SparkSession, path: str) -> int:
-    seqs = [int(n.split("=", 1)[1]) for n in list_children(spark, path) if n.startswith(f"{SEQ}=")]
-    return max(seqs, default=0) + 1
+    return max(batch_numbers(spark, path), default=0) + 1
 
 
 def last_known(versions: DataFrame, keys: list[str], order: list[str], values: dict[str, Column]) -> DataFrame:
@@ -88,11 +103,86 @@ def resolve(batches: DataFrame, key: str = "uuid", order: str = SEQ) -> DataFram
     return last_known(batches, [key], [order], {c: F.col(c) for c in cols}).drop("n_versions")
 
 
+class Base(NamedTuple):
+    """A merged state of the table: all batches up to ``seq``, in ``buckets`` by key."""
+
+    seq: int
+    buckets: int
+
+    def folder(self, path: str) -> str:
+        return f"{path}/base-{self.seq}-{self.buckets}"
+
+
+def latest_base(spark: SparkSession, path: str) -> Base | None:
+    """The newest base whose write was committed."""
+    found = [Base(*map(int, n.split("-")[1:])) for n in list_children(spark, path) if n.startswith("base-")]
+    return max((b for b in found if path_exists(spark, f"{b.folder(path)}/_SUCCESS")), default=None)
+
+
+def newer_batches(spark: SparkSession, path: str, base: Base | None) -> list[str]:
+    """Folders of the batches that the base does not hold yet."""
+    return [f"{path}/{SEQ}={n}" for n in batch_numbers(spark, path) if base is None or n > base.seq]
+
+
+def _stored_bytes(spark: SparkSession, folders: list[str]) -> int:
+    return sum(fs.getContentSummary(p).getLength() for fs, p in (_fs(spark, f) for f in folders))
+
+
+def _read_base(spark: SparkSession, folder: str, buckets: int, fmt: str) -> DataFrame:
+    """The rows of a base. Spark learns only from a catalog entry that files are bucketed, so one is made for the moment."""
+    name = f"keyed_base_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMA.fields)
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} CLUSTERED BY (uuid) SORTED BY (uuid) INTO {buckets} BUCKETS LOCATION '{location}'")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def read_keyed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The keyed table as stored: every batch resolved by uuid."""
+    """The keyed table as stored: the latest base with every later batch resolved onto it by uuid.
+
+    The base is neither shuffled nor, while the later batches are small, sorted.
+    """
+    base = latest_base(spark, path)
+    newer = newer_batches(spark, path, base)
+    names = TABLE_SCHEMA.fieldNames()
+    if base and not newer:
+        return _read_base(spark, base.folder(path), base.buckets, fmt)
     schema = T.StructType(list(TABLE_SCHEMA.fields) + [T.StructField(SEQ, T.LongType())])
-    batches = spark.read.schema(schema).format(fmt).load(path)
-    return resolve(batches).select(*TABLE_SCHEMA.fieldNames())
+    batches = spark.read.schema(schema).format(fmt).option("basePath", path).load(newer or [path])
+    if base is None:
+        return resolve(batches).select(*names)
+    changes = resolve(batches.repartition(base.buckets, "uuid"))
+    if _stored_bytes(spark, newer) <= CHANGE_BYTES * base.buckets:
+        changes = changes.hint("shuffle_hash")
+    stored = _read_base(spark, base.folder(path), base.buckets, fmt)
+    latest = [F.coalesce(changes[c], stored[c]).alias(c) for c in names]
+    return stored.join(changes, stored["uuid"] == changes["uuid"], "full_outer").select(*latest)
+
+
+def fold(spark: SparkSession, path: str, fmt: str = "parquet") -> None:
+    """Merge the batches written so far into a new base; without newer batches nothing changes.
+
+    Until the new base is committed, readers go on with the old one, so a fold that fails can simply run again.
+    """
+    base = latest_base(spark, path)
+    newer = newer_batches(spark, path, base)
+    if not newer:
+        return
+    size = _stored_bytes(spark, newer + ([base.folder(path)] if base else []))
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), base.buckets if base else 1)
+    while size > buckets * BUCKET_BYTES:
+        buckets *= 2
+    merged = Base(int(newer[-1].rsplit("=", 1)[1]), buckets)
+    name = f"keyed_fold_{uuid.uuid4().hex}"
+    rows = read_keyed(spark, path, fmt).repartition(buckets, "uuid")
+    out = rows.write.format(fmt).mode("overwrite").bucketBy(buckets, "uuid").sortBy("uuid").option("path", merged.folder(path))
+    try:
+        out.saveAsTable(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 # Versioned whole-table rewrites.

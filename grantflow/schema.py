@@ -87,9 +87,3 @@ MESSAGE_SCHEMA = T.StructType(
 SOURCE_API = "realtime_from_api"
 SOURCE_BATCH = "batch"
 TOPIC = "grant_records"
-
-
-def table_ddl(name: str, fmt: str = "parquet") -> str:
-    """CREATE TABLE IF NOT EXISTS statement for the grant table, from the one schema."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMA.fields)
-    return f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}"
