@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 FetchResult = tuple[int | None, str | None, str | None]
 
 
-def http_fetch(url: str, timeout: float = 30.0) -> FetchResult:
+def download(url: str, timeout: float = 30.0) -> tuple[int | None, str | None, bytes | None]:
     """(status, error, body) for one URL; body only with status 200."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             # Non-HTTP schemes (file://) report no status; a completed read counts as 200.
             status = resp.getcode() or 200
-            body = resp.read().decode("utf-8", errors="replace")
+            body = resp.read()
             return status, None if status == 200 else "http error", body if status == 200 else None
     except urllib.error.HTTPError as e:
         return e.code, "http error", None
@@ -34,6 +34,12 @@ def http_fetch(url: str, timeout: float = 30.0) -> FetchResult:
         return None, type(e).__name__, None
 
 
+def http_fetch(url: str, timeout: float = 30.0) -> FetchResult:
+    """What ``download`` gives, with the body as text."""
+    status, error, body = download(url, timeout)
+    return status, error, None if body is None else body.decode("utf-8", errors="replace")
+
+
 def fetch_urls(urls: DataFrame, fetch: Callable[[str], FetchResult] = http_fetch, tasks: int = 8) -> DataFrame:
     """(source_url, fetched_at, http_status, error, body) for each URL of ``urls.source_url``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
