@@ -69,10 +69,19 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_epochs: float
                          (F.col("size") * repeats).alias("taken"))
 
 
+def _key(text_key: Column) -> Column:
+    doc_id, source = F.col("doc_id").cast("long"), F.col("source").cast("string")
+    return F.xxhash64(doc_id.isNull(), doc_id, source.isNull(), source, text_key).alias("key")
+
+
 def mixed(docs: DataFrame, **options) -> DataFrame:
-    """The documents themselves, each as often as ``mix`` takes it."""
-    counts = mix(docs, **options).groupBy("doc_id", "source", "text_key").agg(F.max("repeats").alias("repeats"))
-    counts = counts.select(*(F.col(c).alias(f"_{c}") for c in counts.columns))
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source")) & (F.xxhash64("text") == F.col("_text_key"))
-    copies = docs.join(counts.where("_repeats > 0"), same)
-    return copies.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_repeats").cast("int")))).select(*docs.columns)
+    """The documents themselves, each as often as ``mix`` takes it.
+
+    Rows equal in id, source and text share what ``mix`` takes of them all as evenly as whole copies allow.
+    """
+    counts = mix(docs, **options).select(_key(F.col("text_key")), "repeats").groupBy("key").agg(F.count("key").alias("n"), F.sum("repeats").alias("total"))
+    rows = docs.select(F.struct("*").alias("row"), _key(F.xxhash64("text"))).join(counts.where("total > 0"), "key")
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("n"))
+    repeats = F.expr("int(total div n)") + (F.col("nth") <= F.col("total") % F.col("n")).cast("int")
+    copies = rows.withColumn("nth", nth).select("row", F.explode(F.array_repeat(F.lit(0), repeats)))
+    return copies.select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -80,11 +82,12 @@ def strict_spans(text: str) -> list[Span]:
 
 def proposed(text: str, strict: list[Span]) -> list[Span]:
     """Spans of the looser patterns that no strict span overlaps."""
-    taken, out = sorted((s.start, s.end) for s in strict), []
+    taken = sorted((s.start, s.end) for s in strict)
+    starts, reached, out = [a for a, _ in taken], list(accumulate((b for _, b in taken), max, initial=0)), []
     for kind, name in enumerate(KINDS):
         if name == "email" and not re.search(r"[\[(] ?at ?[\])]", text, re.I):
             continue
-        out += [Span(kind, *m.span()) for m in LOOSE[name].finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)]
+        out += [Span(kind, *m.span()) for m in LOOSE[name].finditer(text) if reached[bisect_left(starts, m.end())] <= m.start()]
     return out
 
 

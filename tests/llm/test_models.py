@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -71,3 +72,14 @@ def test_language_model(documents):
     held = [r for r in scored if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     assert language_model.held_out_scores(documents([])).count() == 0
+
+
+def test_proposed_spans_keep_clear_of_strict_ones_in_long_texts():
+    text = " ".join(f"u{i}@x.org 10.0.{i % 256}.1 (555) 555-{1000 + i % 9000} 4111 1111 1111 1111" for i in range(20_000))
+    began = time.time()
+    strict = personal_data.strict_spans(text)
+    added = personal_data.proposed(text, strict)
+    assert time.time() - began < 20
+    few = personal_data.proposed(text[:20_000], near := personal_data.strict_spans(text[:20_000]))
+    assert few and not any(a.start < b.end and b.start < a.end for a in few for b in near)
+    assert len(strict) >= 40_000 and len(added) >= len(few)

@@ -90,3 +90,14 @@ def test_token_files_round_trip(documents, workdir):
     assert [r.doc_id for r in rows] == [None, 1, 2, 3, 4, 4, 5]
     assert sorted(map(tuple, (r.ids for r in rows))) == sorted(tuple(ids(t, 2).tolist()) for _, t in ODD)
     assert [r.start for r in rows] == np.cumsum([0, *(r.n_tokens for r in rows)])[:-1].tolist()
+
+
+def test_mixed_rows_are_those_the_mix_takes(spark):
+    rows = [(1, "same words here", "a", 5)] * 200 + [(i, f"other text {i}", "b", i) for i in range(300)] + [(None, None, None, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _copy long")
+    taken = Counter()
+    for r in mixing.mix(docs).collect():
+        taken[r.doc_id, r.source] += r.repeats
+    found = mixing.mixed(docs).collect()
+    assert Counter((r.doc_id, r.source) for r in found) == Counter({k: n for k, n in taken.items() if n})
+    assert {tuple(r) for r in found} <= set(rows)
