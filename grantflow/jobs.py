@@ -20,7 +20,7 @@ from grantflow.session import scratch_dir
 from grantflow.sources import fetch
 from grantflow.sources.csv_bodies import parse_bodies, rejected_bodies
 from grantflow.sources.tables import api_polls, flat_files, grant_messages, grant_rows
-from grantflow.streaming import feed, load, monitors, refresh
+from grantflow.streaming import feed, ledger, load, monitors, refresh
 from grantflow.streaming.sources import landed_stream
 
 
@@ -336,6 +336,13 @@ def polls_to_table(spark: SparkSession, folder: str, work: str | None = None) ->
     return load.load_backlog(pipelines.topic_stream(spark, f"{work}/topic"), f"{work}/table", f"{work}/load_checkpoint", uuid_from_key=True)
 
 
+def ingestion_ledger(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Polls and flat files through one topic into one table; returns the account of every poll and file."""
+    work = work or scratch_dir(spark, "ingestion_ledger")
+    stored = ledger.ingest(landed_stream(spark, folder, "api_polls"), flat_files(spark, folder), work)
+    return ledger.account(api_polls(spark, folder), flat_files(spark, folder), stored, work)
+
+
 def storage_format_switch(
     spark: SparkSession, folder: str, work: str | None = None, topic_format: str = "json", table_format: str = "orc"
 ) -> DataFrame:
