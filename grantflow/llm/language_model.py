@@ -1,18 +1,20 @@
 """Log-probabilities of texts under a hierarchical Pitman-Yor model of words.
 
-Each word is drawn in a restaurant chosen by the latest short word before it; short words are mostly grammar, so they
-tell the language and the construction. All these restaurants share one parent over single words, whose own parent is
-uniform. Seatings are sampled by Gibbs sweeps, and probabilities come from the average of several seatings.
-
-The counts are too many for one machine, so words are dealt to shards by hash. Texts are read once, in blocks; a block
-keeps each document as indexes into the block's distinct words, asks every shard about its words, and is scored with the
-answers. Words are known by 60-bit hashes.
+Every distinct preceding word has a restaurant of its own, where the words that follow it are seated. All these
+restaurants share one parent over single words, whose own parent is uniform. Seatings are sampled by Gibbs sweeps, and
+probabilities come from the average of several seatings.
+
+The model is too large for one machine. Texts are read once, in blocks; a block keeps each document as indexes into the
+block's distinct pairs of words. Restaurants are dealt to shards by the hash of their word. A shard samples its own
+restaurants together with a parent that sees only them, as contexts dealt at random are a fair sample of all. The
+guests that all shards send on then fill the true parent, whose words are dealt to shards in the same way. A block asks
+both kinds of shards about its pairs and words, and is scored with the answers. Words are known by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,38 +22,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.llm import words
-from grantflow.storage import saved
+from grantflow.storage import discard, saved
 
-CONTEXTS = 16
-#: Longest word, in bytes, that chooses a restaurant.
-SHORT = 3
-#: Tokens after which a block ends, after its current slice of texts.
+#: Tokens after which a block ends, after its current slice of texts; also the tokens of the corpus for each shard.
 BLOCK_TOKENS = 4_000_000
-#: Discount and strength of the restaurants by context and of their parent.
-CONTEXT_PRIOR, PARENT_PRIOR = (0.75, 20.0), (0.7, 5.0)
+#: A preceding word with more of the corpus than one in so many is dealt over all shards, if it would also fill an
+#: eighth of a shard. So there are at most this many such words.
+BUSY = 1 << 16
+#: Discount and strength of the restaurants by preceding word and of their parent.
+CONTEXT_PRIOR, PARENT_PRIOR = (0.8, 3.0), (0.7, 5.0)
 BURN_IN, SAMPLES = 2, 4
-#: In place of a shard's number, marks rows of documents; they sort last.
-TEXTS = 2**31 - 1
 
 _END = np.uint64(0x5851F42D4C957F2D)
-_LOW = np.uint64(CONTEXTS - 1)
+#: Kinds of rows; within a block they are read in this order.
+PAIRS, WORDS, BLOCK, TEXT, GUESTS, TOTALS, FREQUENT = range(7)
+_FIELDS = {"block": pa.int64(), "kind": pa.int32(), "shard": pa.int32(), "a": pa.binary(), "b": pa.binary(), "c": pa.binary(),
+           "doc_id": pa.int64(), "held_out": pa.bool_(), "n": pa.int64()}
+_SCHEMA = "block long, kind int, shard int, a binary, b binary, c binary, doc_id long, held_out boolean, n long"
+
+
+def batches_of(rows: list[dict]) -> Iterator[pa.RecordBatch]:
+    """``rows`` as Arrow batches; arrays become bytes and absent columns null."""
+    for k in range(0, len(rows), 1000):
+        run = [{f: x.tobytes() if isinstance(x, np.ndarray) else x for f, x in r.items()} for r in rows[k : k + 1000]]
+        yield pa.RecordBatch.from_pylist(run, pa.schema(list(_FIELDS.items())))
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, tokens of each text): a key is the hash of a word or of the text's end, its low bits the restaurant."""
-    h, length, first = words.word_hashes(texts, lower=True)
+    """(hash of each token, tokens of each text); the last token of each text is its end."""
+    h, _, first = words.word_hashes(texts, lower=True)
     n = np.diff(first) + 1
-    text = np.repeat(np.arange(len(texts)), n)
-    last = np.cumsum(n) - 1
-    out, short = np.full(len(text), _END), np.zeros(len(text), bool)
-    inner = np.ones(len(text), bool)
-    inner[last] = False
-    out[inner], short[inner] = h, length <= SHORT
-    latest = np.maximum.accumulate(np.where(short, np.arange(len(text)), -1))
-    latest = np.concatenate([[-1], latest[:-1]])
-    inside = latest >= (last - n + 1)[text]
-    context = np.where(inside, np.uint64(1) + (out[latest] >> np.uint64(40)) % np.uint64(CONTEXTS - 1), np.uint64(0))
-    return out & ~_LOW | context, n
+    out = np.full(int(n.sum()), _END)
+    inner = np.ones(len(out), bool)
+    inner[np.cumsum(n) - 1] = False
+    out[inner] = h
+    return out, n
 
 
 def shrink(indexes: np.ndarray) -> bytes:
@@ -86,54 +91,66 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.
     return np.minimum(tables, customers)
 
 
-def seatings(keys: np.ndarray, counts: np.ndarray, shards: int, seed: int) -> tuple[np.ndarray, ...]:
-    """Average tables of each (word, restaurant), customers and tables of each word in the parent, and word of each key.
+def seatings(context: np.ndarray, word: np.ndarray, counts: np.ndarray, share: np.ndarray, seed: int) -> np.ndarray:
+    """Average tables of each (context, word) that was met ``counts`` times.
 
-    The sweeps need totals over all words; since words are dealt by hash, those of a shard times the number of shards
-    serve for it. The probabilities themselves use exact totals.
+    ``share`` is the part of each context's words that is here: 1, or less for a word dealt over all shards.
     """
     (d, strength), (d0, strength0) = CONTEXT_PRIOR, PARENT_PRIOR
-    context = (keys & _LOW).astype(np.int64)
-    word = np.cumsum(np.diff(keys >> np.uint64(4), prepend=~np.uint64(0)) != 0) - 1
-    n_words = int(word[-1]) + 1
     rng = np.random.default_rng(seed)
-    tables = (counts > 0).astype(float)
-    sums = [np.zeros(len(keys)), np.zeros(n_words), np.zeros(n_words)]
-    parent_tables = np.ones(n_words)
+    n_words = int(word.max(initial=-1)) + 1
+    tables, total = (counts > 0).astype(float), np.zeros(len(counts))
+    again = np.flatnonzero(counts > 1)
     for sweep in range(BURN_IN + SAMPLES):
         guests = np.bincount(word, tables, n_words)
-        uniform = (strength0 + d0 * shards * parent_tables.sum()) / (shards * n_words + 1)
+        parent_tables = np.minimum(guests, 1) if sweep == 0 else parent_tables
+        uniform = (strength0 + d0 * parent_tables.sum()) / (n_words + 1)
         parent_tables = seat(guests, np.full(n_words, uniform), d0, rng)
-        parent = (guests - d0 * parent_tables + uniform) / (strength0 + shards * guests.sum())
+        parent = (guests - d0 * parent_tables + uniform) / (strength0 + guests.sum())
+        opening = strength + d * np.bincount(context, tables, len(share)) / share
+        tables[again] = seat(counts[again], opening[context[again]] * parent[word[again]], d, rng)
         if sweep >= BURN_IN:
-            for total, x in zip(sums, (tables, guests, parent_tables)):
-                total += x / SAMPLES
-        opening = strength + d * shards * np.bincount(context, tables, CONTEXTS)
-        tables = seat(counts, opening[context] * parent[word], d, rng)
-    return *sums, word
+            total += tables / SAMPLES
+    return total
+
+
+def shard_of(h: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each hash; it never falls as hashes rise."""
+    return ((h >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
 
+def pairs_by_shard(row: dict, busy: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
+    """(words of a block, and for each of its pairs: context, word, shard, and the order in which shards get them)."""
+    known = np.frombuffer(row["a"], np.uint64)
+    follow = np.frombuffer(row["b"], "<u4").astype(np.int64)
+    context, word = np.repeat(np.arange(len(known)), follow[: len(known)]), follow[len(known) :]
+    h = known[context]
+    split = np.isin(known, busy)[context]
+    h[split] = words.mix(h[split] * np.uint64(3) + known[word[split]])
+    shard = shard_of(h, shards)
+    return known, context, word, shard, np.argsort(shard, kind="stable")
 
-def read(docs: DataFrame, held_out, shards: int) -> DataFrame:
-    """Blocks of documents: rows of documents (shard TEXTS), of totals (-1) and, by shard, of distinct keys with counts."""
-    names = ["block", "shard", "keys", "counts", "doc_id", "held_out", "n_tokens"]
-    types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.bool_(), pa.int64()]
+
+def read(docs: DataFrame, held_out) -> DataFrame:
+    """Blocks of documents: a row per document, one of all pairs of words, one of totals, and one per frequent word."""
 
     def close(ids: list, held: list, keys: list, sizes: list) -> Iterator[pa.RecordBatch]:
         block = int.from_bytes(os.urandom(8), "little") >> 1
         n = np.concatenate(sizes)
-        known, index = np.unique(np.concatenate(keys), return_inverse=True)
+        known, word = np.unique(np.concatenate(keys), return_inverse=True)
+        before = np.concatenate([word[-1:], word[:-1]])
+        pairs, index = np.unique(before * len(known) + word, return_inverse=True)
         taught = np.repeat(~np.array(held, bool), n)
-        counts = np.bincount(index, taught, len(known)).astype("<u4")
-        by_context = np.bincount((known & _LOW).astype(np.int64), counts, CONTEXTS)
+        counts = np.bincount(index, taught, len(pairs)).astype("<u4")
         index = np.sort(index + (np.repeat(np.arange(len(n)), n) << 32)) & 0xFFFFFFFF
         cuts = np.concatenate([[0], np.cumsum(n)]).tolist()
-        rows = [(block, TEXTS, shrink(index[a:b]), None, i, h, b - a) for i, h, a, b in zip(ids, held, cuts, cuts[1:])]
-        rows.append((block, -1, by_context.astype(float).tobytes(), None, None, None, None))
-        ends = np.searchsorted(known, np.arange(1, shards, dtype=np.uint64) << np.uint64(64 - shards.bit_length() + 1))
-        cuts = [0, *ends.tolist(), len(known)]
-        rows += [(block, s, known[a:b].tobytes(), counts[a:b].tobytes(), None, None, None) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-        for k in range(0, len(rows), 2000):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[k : k + 2000]), types)], names)
+        rows = [{"block": block, "kind": TEXT, "a": shrink(index[a:b]), "doc_id": i, "held_out": h, "n": b - a} for i, h, a, b in zip(ids, held, cuts, cuts[1:])]
+        follow = np.concatenate([np.bincount(pairs // len(known), minlength=len(known)), pairs % len(known)]).astype("<u4")
+        rows.append({"block": block, "kind": BLOCK, "a": known, "b": follow, "c": counts})
+        rows.append({"block": block, "kind": TOTALS, "n": len(word)})
+        met = np.bincount(word)
+        rows += [{"block": block, "kind": FREQUENT, "doc_id": int(known[i].view(np.int64)), "n": int(met[i])} for i in np.flatnonzero(met > max(BLOCK_TOKENS // BUSY, len(word) // BUSY))]
+        yield from batches_of(rows)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, size = ([], [], [], []), 0
@@ -151,106 +168,178 @@ def read(docs: DataFrame, held_out, shards: int) -> DataFrame:
             yield from close(*state)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), held_out.alias("held_out"))
-    return rows.mapInArrow(task, "block long, shard int, keys binary, counts binary, doc_id long, held_out boolean, n_tokens long")
-
-
-def answer(asked: DataFrame, shards: int) -> DataFrame:
-    """For each row of keys, in their order, what the model's shard knows of them; and each shard's own totals (block -1).
+    return rows.mapInArrow(task, _SCHEMA)
 
-    Per key: its restaurant, customers less discounts there and in the parent, and the word's count in the training text.
-    """
 
-    def reply(rows: list[dict]) -> pa.RecordBatch:
-        keys = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in rows])
-        known, index = np.unique(keys, return_inverse=True)
-        counts = np.bincount(index, np.concatenate([np.frombuffer(r["counts"], "<u4") for r in rows]), len(known))
-        tables, guests, parent_tables, word = seatings(known, counts, shards, rows[0]["shard"])
-        own = (counts - CONTEXT_PRIOR[0] * tables).astype("<f4")
-        parent = (guests - PARENT_PRIOR[0] * parent_tables).astype("<f4")[word]
-        total = np.bincount(word, counts)[word].astype("<i8")
-        at = np.cumsum([0, *(len(r["keys"]) // 8 for r in rows)]).tolist()
-        context = (known & _LOW).astype("u1")
-        out = [{"block": r["block"], "shard": r["shard"], "context": context[i].tobytes(), "own": own[i].tobytes(), "parent": parent[i].tobytes(), "total": total[i].tobytes()}
-               for r, i in zip(rows, (index[a:b] for a, b in zip(at, at[1:])))]
-        sums = [np.bincount((known & _LOW).astype(np.int64), tables, CONTEXTS), [parent_tables.sum(), (np.bincount(word, counts) > 0).sum()]]
-        out.append({"block": -1, "shard": rows[0]["shard"], "context": None, "own": np.concatenate(sums).tobytes(), "parent": None, "total": None})
-        return pa.RecordBatch.from_pylist(out, pa.schema([("block", pa.int64()), ("shard", pa.int32()), *((c, pa.binary()) for c in ("context", "own", "parent", "total"))]))
+def by_shard(asked: DataFrame, reply: Callable[[list[dict]], list[dict]]) -> DataFrame:
+    """``reply`` to all rows of each shard at once."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             for row in batch.to_pylist():
                 if held and held[0]["shard"] != row["shard"]:
-                    yield reply(held)
+                    yield from batches_of(reply(held))
                     held = []
                 held.append(row)
         if held:
-            yield reply(held)
+            yield from batches_of(reply(held))
+
+    return asked.repartition("shard").sortWithinPartitions("shard", "block").mapInArrow(task, _SCHEMA)
+
+
+def joined(rows: list[dict], column: str, dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(r[column] for r in rows), dtype)
+
+
+def by_context(blocks: DataFrame, busy: np.ndarray, shards: int) -> DataFrame:
+    """What the restaurants say of each block's pairs, the guests they send to their parent, and totals of busy words.
+
+    Per pair: the probability of the word at its own tables and that of going on to the parent. For busy words, whose
+    totals no shard knows, the first is a mass and the second -1.
+    """
+    d, strength = CONTEXT_PRIOR
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                known, context, word, shard, order = pairs_by_shard(row, busy, shards)
+                parts = known[context[order]], known[word[order]], np.frombuffer(row["c"], "<u4")[order]
+                cuts = np.searchsorted(shard[order], np.arange(shards + 1)).tolist()
+                yield from batches_of([{"block": row["block"], "shard": s, **dict(zip("abc", (x[i:j] for x in parts)))} for s, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j])
+
+    def reply(rows: list[dict]) -> list[dict]:
+        contexts, u = np.unique(joined(rows, "a", np.uint64), return_inverse=True)
+        known, w = np.unique(joined(rows, "b", np.uint64), return_inverse=True)
+        pairs, index = np.unique(u * len(known) + w, return_inverse=True)
+        counts = np.bincount(index, joined(rows, "c", "<u4"), len(pairs))
+        u, w = pairs // len(known), pairs % len(known)
+        split = np.isin(contexts, busy)
+        tables = seatings(u, w, counts, np.where(split, 1 / shards, 1.0), rows[0]["shard"])
+        customers, seated = np.bincount(u, counts), np.bincount(u, tables)
+        own = counts - d * tables
+        own = np.where(split[u], own, own / (strength + customers[u])).astype("<f4")
+        onward = np.where(split, -1, (strength + d * seated) / (strength + customers)).astype("<f4")[u]
+        at = np.cumsum([0, *(len(r["a"]) // 8 for r in rows)]).tolist()
+        out = [{"block": r["block"], "kind": PAIRS, "shard": r["shard"], "a": own[index[i:j]], "b": onward[index[i:j]]} for r, i, j in zip(rows, at, at[1:])]
+        guests, met = np.bincount(w, tables), np.bincount(w, counts)
+        cuts = np.searchsorted(shard_of(known, shards), np.arange(shards + 1)).tolist()
+        out += [{"block": -1, "kind": GUESTS, "shard": s, "a": known[i:j], "b": guests[i:j], "c": met[i:j]} for s, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+        return out + [{"block": -1, "kind": FREQUENT, "doc_id": int(contexts[i].view(np.int64)), "a": np.array([customers[i], seated[i]])} for i in np.flatnonzero(split)]
+
+    return by_shard(blocks.where(F.col("kind") == BLOCK).mapInArrow(ask, _SCHEMA), reply)
+
+
+def by_word(blocks: DataFrame, guests: DataFrame, shards: int) -> DataFrame:
+    """What the parent says of each block's words (guests less discounts, count in the training text), and its totals."""
+    d0, strength0 = PARENT_PRIOR
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                known = np.frombuffer(row["a"], np.uint64)
+                cuts = np.searchsorted(shard_of(known, shards), np.arange(shards + 1)).tolist()
+                yield from batches_of([{"block": row["block"], "kind": WORDS, "shard": s, "a": known[i:j]} for s, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j])
+
+    def reply(rows: list[dict]) -> list[dict]:
+        sent = [r for r in rows if r["kind"] == GUESTS]
+        known, index = np.unique(joined(sent, "a", np.uint64), return_inverse=True)
+        guests, met = (np.bincount(index, joined(sent, c, float), len(known)) for c in "bc")
+        rng = np.random.default_rng(rows[0]["shard"])
+        tables, total = np.minimum(guests, 1), np.zeros(len(known))
+        n_words = (met > 0).sum()
+        for sweep in range(BURN_IN + SAMPLES):
+            uniform = (strength0 + d0 * shards * tables.sum()) / (shards * n_words + 1)
+            tables = seat(guests, np.full(len(known), uniform), d0, rng)
+            total += tables / SAMPLES if sweep >= BURN_IN else 0
+        own = guests - d0 * total
+        out = [{"block": -1, "kind": TOTALS, "a": np.array([guests.sum(), total.sum(), n_words, met.sum()], float)}]
+        for r in rows:
+            if r["kind"] == WORDS:
+                asked = np.frombuffer(r["a"], np.uint64)
+                at = np.searchsorted(known, asked)
+                # Each word of a block was sent on by the shard that holds its pairs, so it is here.
+                out.append({"block": r["block"], "kind": WORDS, "shard": r["shard"], "a": own[at], "b": met[at]})
+        return out
+
+    asked = blocks.where(F.col("kind") == BLOCK).mapInArrow(ask, _SCHEMA)
+    return by_shard(asked.union(guests.where(F.col("kind") == GUESTS)), reply)
+
+
+def summed(rows: DataFrame, n: int) -> dict[int | None, np.ndarray]:
+    """Sums of the ``n`` numbers in column ``a`` for each ``doc_id``, added up in the tasks first."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {}
+        for batch in batches:
+            for key, x in zip(*(c.to_pylist() for c in batch.columns)):
+                total[key] = total.get(key, 0) + np.frombuffer(x)
+        if total:
+            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array([x.tolist() for x in total.values()], pa.list_(pa.float64()))], ["key", "x"])
 
-    by_shard = asked.select("block", "shard", "keys", "counts").repartition("shard").sortWithinPartitions("shard", "block")
-    return by_shard.mapInArrow(task, "block long, shard int, context binary, own binary, parent binary, total binary")
+    parts = rows.select("doc_id", "a").mapInArrow(add, "key long, x array<double>")
+    return {r[0]: np.array(r[1:]) for r in parts.groupBy("key").agg(*(F.sum(F.col("x")[i]) for i in range(n))).collect()}
 
 
-def scores(docs: DataFrame, held_out, shards: int | None = None) -> DataFrame:
+def scores(docs: DataFrame, held_out, shard_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """log10 probabilities of all texts (``doc_id``, ``text``) under a model of those for which ``held_out`` is false.
 
     One row per document: doc_id, held_out, n_tokens, n_known (tokens that the training text has), train_tokens,
     base_score (single words with half a count added to each) and score. A text's end is a token, so null and empty
-    texts have one. Without training texts every word is unknown. ``shards``, a power of two, says over how many parts
-    the words are dealt; by default about as many as shuffle partitions.
+    texts have one; it is also what precedes a text's first word. Without training texts every word is unknown. There
+    is a shard for every ``shard_tokens`` tokens, so scores don't depend on how Spark divides its work.
     """
-    spark = docs.sparkSession
-    if shards is None:
-        shards = 1 << (int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-    blocks = saved(read(docs, held_out, shards), "blocks")
-    answers = saved(answer(blocks.where((F.col("shard") >= 0) & (F.col("shard") < TEXTS)), shards), "answers")
-
-    def summed(rows: DataFrame, column: str, n: int) -> list[float]:
-        """Sums of the numbers that ``rows`` hold as bytes, without collecting the rows."""
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(n)
-            for batch in batches:
-                total += np.frombuffer(b"".join(batch.column(0).to_pylist())).reshape(-1, n).sum(0)
-            yield pa.RecordBatch.from_pydict({"place": np.arange(n), "x": total})
-
-        found = rows.select(column).mapInArrow(add, "place long, x double").groupBy("place").agg(F.sum("x").alias("x")).collect()
-        return [r["x"] for r in sorted(found)] or [0.0] * n
-
-    customers = np.array(summed(blocks.where("shard = -1"), "keys", CONTEXTS))
-    *tables, parent_tables, distinct = summed(answers.where("block = -1"), "own", CONTEXTS + 2)
-    trained, tables = float(customers.sum()), np.array(tables)
+    blocks = saved(read(docs, held_out), "blocks")
+    n_tokens = blocks.where(F.col("kind") == TOTALS).agg(F.sum("n")).first()[0] or 0
+    shards = 1 + n_tokens // shard_tokens
+    often = blocks.where(F.col("kind") == FREQUENT).groupBy("doc_id").agg(F.sum("n").alias("n")).where(F.col("n") > max(n_tokens // BUSY, shard_tokens // 8))
+    busy = np.sort(np.array([r["doc_id"] for r in often.select("doc_id").collect()], np.int64).view(np.uint64))
+    pairs = saved(by_context(blocks, busy, shards), "pairs")
+    parents = saved(by_word(blocks, pairs, shards), "words")
+    guests, tables, distinct, trained = summed(parents.where(F.col("kind") == TOTALS), 4).get(None, np.zeros(4)).tolist()
+    totals = summed(pairs.where(F.col("kind") == FREQUENT), 2)
+    busy_totals = np.array([totals[int(h)] for h in busy.view(np.int64)]).reshape(-1, 2)
     (d, strength), (d0, strength0) = CONTEXT_PRIOR, PARENT_PRIOR
-    unseen = (strength0 + d0 * parent_tables) / (distinct + 1)
+    unseen = (strength0 + d0 * tables) / (distinct + 1)
+
+    def model(row: dict, parts: list[dict]) -> tuple[np.ndarray, ...]:
+        """For each pair of a block: log10 probability, that of the word alone, and whether the word is known."""
+        known, context, word, _, order = pairs_by_shard(row, busy, shards)
+        answers, alone = ([p for p in parts if p["kind"] == k] for k in (PAIRS, WORDS))
+        own, onward = np.empty(len(order)), np.empty(len(order))
+        own[order], onward[order] = joined(answers, "a", "<f4"), joined(answers, "b", "<f4")
+        above, met = (joined(alone, "a", float) + unseen) / (strength0 + guests), joined(alone, "b", float)
+        split = np.flatnonzero(onward < 0)
+        customers, seated = busy_totals[np.searchsorted(busy, known[context[split]])].T
+        own[split] /= strength + customers
+        onward[split] = (strength + d * seated) / (strength + customers)
+        base = np.log10((met + 0.5) / (trained + 0.5 * (distinct + 1)))
+        return np.log10(own + onward * above[word]), base[word], (met > 0)[word]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, parts = None, []
+        parts, found = [], None
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                if row["block"] != block:
-                    block, parts, model = row["block"], [], None
-                if row["shard"] != TEXTS:
-                    parts.append([np.frombuffer(row[c], t) for c, t in (("context", "u1"), ("own", "<f4"), ("parent", "<f4"), ("total", "<i8"))])
-                    continue
-                if model is None:
-                    context, own, parent, total = (np.concatenate(x) for x in zip(*parts))
-                    above = (parent + unseen) / (strength0 + guests)
-                    p = (own + (strength + d * tables[context]) * above) / (strength + customers[context])
-                    model = np.log10(p), np.log10((total + 0.5) / (trained + 0.5 * (distinct + 1))), total > 0
-                index = grow(row["keys"])
-                score, base, known = (x[index].sum() for x in model)
-                out.append((row["doc_id"], row["held_out"], row["n_tokens"], int(known), int(trained), float(base), float(score)))
+                if row["kind"] < BLOCK:
+                    parts.append(row)
+                elif row["kind"] == BLOCK:
+                    found, parts = model(row, parts), []
+                else:
+                    index = grow(row["a"])
+                    score, base, known = (x[index].sum() for x in found)
+                    out.append((row["doc_id"], row["held_out"], row["n"], int(known), int(trained), float(base), float(score)))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
 
-    guests = tables.sum()
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    texts = blocks.where(F.col("shard") == TEXTS).select("block", "shard", "keys", "doc_id", "held_out", "n_tokens")
-    both = answers.where("block >= 0").unionByName(texts, allowMissingColumns=True)
-    return both.repartition("block").sortWithinPartitions("block", "shard").mapInArrow(
-        task, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    every = blocks.union(pairs).union(parents).where((F.col("block") >= 0) & (F.col("kind") <= TEXT))
+    scored = saved(every.repartition("block").sortWithinPartitions("block", "kind", "shard").mapInArrow(
+        task, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "scores")
+    for used in (blocks, pairs, parents):
+        discard(used)
+    return scored
 
 
 def held_out_scores(docs: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Personal data, toxicity and the language model on small texts. All names, numbers and insults are made up for the tests."""
 
+import itertools
 import math
 import random
 import re
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_rows import documents  # the fixture
@@ -74,6 +76,38 @@ def test_language_model(documents):
     assert language_model.held_out_scores(documents([])).count() == 0
 
 
+@pytest.mark.parametrize("shard_tokens", [language_model.BLOCK_TOKENS, 1000])
+def test_probabilities_of_all_texts_sum_to_one(documents, shard_tokens):
+    random.seed(7)
+    taught = [random.choice(["a", "b", "a b", "b b a", ""]) for _ in range(3000)]
+    texts = [" ".join(t) for n in range(8) for t in itertools.product(["a", "b", "never"], repeat=n)]
+    rows = documents(list(enumerate(taught + texts)))
+    scored = language_model.scores(rows, F.col("doc_id") >= len(taught), shard_tokens).where("held_out").collect()
+    assert len(scored) == len(texts)
+    by_length = Counter()
+    for r in scored:
+        by_length[r.n_tokens] += 10**r.score
+    longer = by_length[8] / (by_length[7] / by_length[8] - 1)  # the lengths fall off geometrically
+    assert abs(sum(by_length.values()) + longer - 1) < 1e-4
+
+
+def test_scores_follow_word_order_and_not_the_division_of_work(documents):
+    random.seed(8)
+    after = {f"w{i}": [f"w{random.randrange(50)}" for _ in range(3)] for i in range(50)}
+    texts = []
+    for _ in range(500):
+        chain = ["w0"]
+        while len(chain) < 40:
+            chain.append(random.choice(after[chain[-1]]))
+        texts.append(" ".join(chain))
+    texts.append(" ".join(reversed(texts[0].split())))
+    docs, held = documents(list(enumerate(texts))), F.col("doc_id") % 5 == 0
+    first = {r.doc_id: r.score for r in language_model.scores(docs, held, 3000).collect()}
+    again = {r.doc_id: r.score for r in language_model.scores(docs.repartition(5), held, 3000).collect()}
+    assert all(abs(first[i] - again[i]) < 1e-6 for i in first)
+    assert first[500] < 2 * first[0]
+
+
 def test_proposed_spans_keep_clear_of_strict_ones_in_long_texts():
     text = " ".join(f"u{i}@x.org 10.0.{i % 256}.1 (555) 555-{1000 + i % 9000} 4111 1111 1111 1111" for i in range(20_000))
     began = time.time()
