@@ -19,8 +19,10 @@ from grantflow.storage import saved
 from grantflow.llm.vectors import matrix, widen
 
 LISTS = 4
-#: Queries in a block; vectors in a block are as many as an Arrow batch holds.
-QUERY_BLOCK = 1024
+#: Queries and vectors in a block; each pair of such blocks is a unit of work of its own.
+QUERY_BLOCK, VECTOR_BLOCK = 1024, 4096
+#: Tasks at most; beyond, a task has several units.
+TASKS = 100_000
 
 
 def quantised(m: np.ndarray, scale: float) -> np.ndarray:
@@ -54,11 +56,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float = 1024
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             usable, m = matrix(batch.column(1))
-            if usable.any():
-                yield pa.RecordBatch.from_pydict({"ids": [batch.column(0).to_numpy()[usable].tobytes()], "m": [quantised(m, scale).tobytes()]})
+            ids = batch.column(0).to_numpy()[usable]
+            for a in range(0, len(ids), VECTOR_BLOCK):
+                yield pa.RecordBatch.from_pydict({"ids": [ids[a : a + VECTOR_BLOCK].tobytes()], "m": [quantised(m[a : a + VECTOR_BLOCK], scale).tobytes()]})
 
     packed = saved(rows.select("vec_id", "embedding").mapInArrow(pack, "ids binary, m binary"), "vectors")
-    each = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    n_parts = max(1, packed.count())
+    n_tasks = min(TASKS, 2 * n_blocks * n_parts)
+    each = packed.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(n_parts)).cast("int"))
+    each = each.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).repartition(n_tasks, "block", "part")
 
     def scored(asked: DataFrame, keep, schema: str) -> DataFrame:
         """``keep(queries, ids, partial scores)`` over every block of queries and every block of vectors."""
@@ -74,7 +80,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: float = 1024
                         yield keep(queries, ids[a : a + 2048], partial_scores(quantised(q, scale), x[a : a + 2048]))
 
         blocks = asked.groupBy("block").agg(F.collect_list(F.struct(*(c for c in asked.columns if c != "block"))).alias("queries"))
-        return each.join(blocks, "block").select("ids", "m", "queries").mapInArrow(task, schema)
+        dealt = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))).repartition(n_tasks, "block", "part")
+        return each.join(dealt, ["block", "part"]).select("ids", "m", "queries").mapInArrow(task, schema)
 
     def best(queries: list[dict], ids: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
         own = np.array([q["vec_id"] for q in queries])[:, None] == ids
