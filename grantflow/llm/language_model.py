@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +42,21 @@ _FIELDS = {"block": pa.int64(), "kind": pa.int32(), "shard": pa.int32(), "a": pa
 _SCHEMA = "block long, kind int, shard int, a binary, b binary, c binary, doc_id long, held_out boolean, n long"
 
 
+def pack(x: np.ndarray) -> bytes:
+    """``x`` compressed with the first bytes of all numbers first, then their second bytes, and so on."""
+    return zstandard.ZstdCompressor(level=1).compress(x.view(np.uint8).reshape(-1, x.itemsize).T.tobytes())
+
+
+def unpack(packed: bytes, dtype) -> np.ndarray:
+    """The numbers that ``pack`` compressed."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
 def batches_of(rows: list[dict]) -> Iterator[pa.RecordBatch]:
-    """``rows`` as Arrow batches; arrays become bytes and absent columns null."""
+    """``rows`` as Arrow batches; arrays are packed and absent columns null."""
     for k in range(0, len(rows), 1000):
-        run = [{f: x.tobytes() if isinstance(x, np.ndarray) else x for f, x in r.items()} for r in rows[k : k + 1000]]
+        run = [{f: pack(np.ascontiguousarray(x)) if isinstance(x, np.ndarray) else x for f, x in r.items()} for r in rows[k : k + 1000]]
         yield pa.RecordBatch.from_pylist(run, pa.schema(list(_FIELDS.items())))
 
 
@@ -121,8 +133,8 @@ def shard_of(h: np.ndarray, shards: int) -> np.ndarray:
 
 def pairs_by_shard(row: dict, busy: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
     """(words of a block, and for each of its pairs: context, word, shard, and the order in which shards get them)."""
-    known = np.frombuffer(row["a"], np.uint64)
-    follow = np.frombuffer(row["b"], "<u4").astype(np.int64)
+    known = unpack(row["a"], np.uint64)
+    follow = unpack(row["b"], "<u4").astype(np.int64)
     context, word = np.repeat(np.arange(len(known)), follow[: len(known)]), follow[len(known) :]
     h = known[context]
     split = np.isin(known, busy)[context]
@@ -189,7 +201,7 @@ def by_shard(asked: DataFrame, reply: Callable[[list[dict]], list[dict]]) -> Dat
 
 
 def joined(rows: list[dict], column: str, dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(r[column] for r in rows), dtype)
+    return np.concatenate([np.zeros(0, dtype), *(unpack(r[column], dtype) for r in rows)])
 
 
 def by_context(blocks: DataFrame, busy: np.ndarray, shards: int) -> DataFrame:
@@ -204,12 +216,14 @@ def by_context(blocks: DataFrame, busy: np.ndarray, shards: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 known, context, word, shard, order = pairs_by_shard(row, busy, shards)
-                parts = known[context[order]], known[word[order]], np.frombuffer(row["c"], "<u4")[order]
+                parts = known[context[order]], known[word[order]], unpack(row["c"], "<u4")[order]
                 cuts = np.searchsorted(shard[order], np.arange(shards + 1)).tolist()
                 yield from batches_of([{"block": row["block"], "shard": s, **dict(zip("abc", (x[i:j] for x in parts)))} for s, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j])
 
     def reply(rows: list[dict]) -> list[dict]:
-        contexts, u = np.unique(joined(rows, "a", np.uint64), return_inverse=True)
+        asked = [unpack(r["a"], np.uint64) for r in rows]
+        at = np.cumsum([0, *map(len, asked)]).tolist()
+        contexts, u = np.unique(np.concatenate(asked), return_inverse=True)
         known, w = np.unique(joined(rows, "b", np.uint64), return_inverse=True)
         pairs, index = np.unique(u * len(known) + w, return_inverse=True)
         counts = np.bincount(index, joined(rows, "c", "<u4"), len(pairs))
@@ -220,7 +234,6 @@ def by_context(blocks: DataFrame, busy: np.ndarray, shards: int) -> DataFrame:
         own = counts - d * tables
         own = np.where(split[u], own, own / (strength + customers[u])).astype("<f4")
         onward = np.where(split, -1, (strength + d * seated) / (strength + customers)).astype("<f4")[u]
-        at = np.cumsum([0, *(len(r["a"]) // 8 for r in rows)]).tolist()
         out = [{"block": r["block"], "kind": PAIRS, "shard": r["shard"], "a": own[index[i:j]], "b": onward[index[i:j]]} for r, i, j in zip(rows, at, at[1:])]
         guests, met = np.bincount(w, tables), np.bincount(w, counts)
         cuts = np.searchsorted(shard_of(known, shards), np.arange(shards + 1)).tolist()
@@ -237,7 +250,7 @@ def by_word(blocks: DataFrame, guests: DataFrame, shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                known = np.frombuffer(row["a"], np.uint64)
+                known = unpack(row["a"], np.uint64)
                 cuts = np.searchsorted(shard_of(known, shards), np.arange(shards + 1)).tolist()
                 yield from batches_of([{"block": row["block"], "kind": WORDS, "shard": s, "a": known[i:j]} for s, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j])
 
@@ -252,12 +265,11 @@ def by_word(blocks: DataFrame, guests: DataFrame, shards: int) -> DataFrame:
             uniform = (strength0 + d0 * shards * tables.sum()) / (shards * n_words + 1)
             tables = seat(guests, np.full(len(known), uniform), d0, rng)
             total += tables / SAMPLES if sweep >= BURN_IN else 0
-        own = guests - d0 * total
+        own = (guests - d0 * total).astype("<f4")
         out = [{"block": -1, "kind": TOTALS, "a": np.array([guests.sum(), total.sum(), n_words, met.sum()], float)}]
         for r in rows:
             if r["kind"] == WORDS:
-                asked = np.frombuffer(r["a"], np.uint64)
-                at = np.searchsorted(known, asked)
+                at = np.searchsorted(known, unpack(r["a"], np.uint64))
                 # Each word of a block was sent on by the shard that holds its pairs, so it is here.
                 out.append({"block": r["block"], "kind": WORDS, "shard": r["shard"], "a": own[at], "b": met[at]})
         return out
@@ -273,7 +285,7 @@ def summed(rows: DataFrame, n: int) -> dict[int | None, np.ndarray]:
         total = {}
         for batch in batches:
             for key, x in zip(*(c.to_pylist() for c in batch.columns)):
-                total[key] = total.get(key, 0) + np.frombuffer(x)
+                total[key] = total.get(key, 0) + unpack(x, float)
         if total:
             yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array([x.tolist() for x in total.values()], pa.list_(pa.float64()))], ["key", "x"])
 
@@ -308,7 +320,7 @@ def scores(docs: DataFrame, held_out, shard_tokens: int = BLOCK_TOKENS) -> DataF
         answers, alone = ([p for p in parts if p["kind"] == k] for k in (PAIRS, WORDS))
         own, onward = np.empty(len(order)), np.empty(len(order))
         own[order], onward[order] = joined(answers, "a", "<f4"), joined(answers, "b", "<f4")
-        above, met = (joined(alone, "a", float) + unseen) / (strength0 + guests), joined(alone, "b", float)
+        above, met = (joined(alone, "a", "<f4").astype(float) + unseen) / (strength0 + guests), joined(alone, "b", float)
         split = np.flatnonzero(onward < 0)
         customers, seated = busy_totals[np.searchsorted(busy, known[context[split]])].T
         own[split] /= strength + customers
@@ -334,7 +346,7 @@ def scores(docs: DataFrame, held_out, shard_tokens: int = BLOCK_TOKENS) -> DataF
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    every = blocks.union(pairs).union(parents).where((F.col("block") >= 0) & (F.col("kind") <= TEXT))
+    every = blocks.union(pairs).union(parents).where((F.col("block") >= 0) & (F.col("kind") <= TEXT)).drop("c")
     scored = saved(every.repartition("block").sortWithinPartitions("block", "kind", "shard").mapInArrow(
         task, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "scores")
     for used in (blocks, pairs, parents):
