@@ -35,7 +35,7 @@ CONTEXT_PRIOR, PARENT_PRIOR = (0.8, 3.0), (0.7, 5.0)
 BURN_IN, SAMPLES = 2, 4
 
 _END = np.uint64(0x5851F42D4C957F2D)
-#: Kinds of rows; within a block they are read in this order.
+#: Kinds of rows; within a block they are read in this order. Those of BLOCK and GUESTS hold ascending hashes as steps.
 PAIRS, WORDS, BLOCK, TEXT, GUESTS, TOTALS, FREQUENT = range(7)
 _FIELDS = {"block": pa.int64(), "kind": pa.int32(), "shard": pa.int32(), "a": pa.binary(), "b": pa.binary(), "c": pa.binary(),
            "doc_id": pa.int64(), "held_out": pa.bool_(), "n": pa.int64()}
@@ -71,19 +71,18 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return out, n
 
 
-def shrink(indexes: np.ndarray) -> bytes:
+def shrink(indexes: np.ndarray) -> np.ndarray:
     """Ascending indexes as 16-bit steps; 65535 means that the step goes on."""
     steps = np.diff(indexes, prepend=0)
     more = steps // 65535
     out = np.full(int(more.sum()) + len(steps), 65535, "<u2")
     out[np.cumsum(more + 1) - 1] = steps % 65535
-    return out.tobytes()
+    return out
 
 
-def grow(steps: bytes) -> np.ndarray:
-    """The indexes that ``shrink`` wrote."""
-    s = np.frombuffer(steps, "<u2").astype(np.int64)
-    return np.cumsum(s)[s < 65535]
+def grow(steps: np.ndarray) -> np.ndarray:
+    """The indexes that ``shrink`` took."""
+    return np.cumsum(steps, dtype=np.int64)[steps < 65535]
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -133,7 +132,7 @@ def shard_of(h: np.ndarray, shards: int) -> np.ndarray:
 
 def pairs_by_shard(row: dict, busy: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
     """(words of a block, and for each of its pairs: context, word, shard, and the order in which shards get them)."""
-    known = unpack(row["a"], np.uint64)
+    known = np.cumsum(unpack(row["a"], np.uint64))
     follow = unpack(row["b"], "<u4").astype(np.int64)
     context, word = np.repeat(np.arange(len(known)), follow[: len(known)]), follow[len(known) :]
     h = known[context]
@@ -158,7 +157,7 @@ def read(docs: DataFrame, held_out) -> DataFrame:
         cuts = np.concatenate([[0], np.cumsum(n)]).tolist()
         rows = [{"block": block, "kind": TEXT, "a": shrink(index[a:b]), "doc_id": i, "held_out": h, "n": b - a} for i, h, a, b in zip(ids, held, cuts, cuts[1:])]
         follow = np.concatenate([np.bincount(pairs // len(known), minlength=len(known)), pairs % len(known)]).astype("<u4")
-        rows.append({"block": block, "kind": BLOCK, "a": known, "b": follow, "c": counts})
+        rows.append({"block": block, "kind": BLOCK, "a": np.diff(known, prepend=np.uint64(0)), "b": follow, "c": counts})
         rows.append({"block": block, "kind": TOTALS, "n": len(word)})
         met = np.bincount(word)
         rows += [{"block": block, "kind": FREQUENT, "doc_id": int(known[i].view(np.int64)), "n": int(met[i])} for i in np.flatnonzero(met > max(BLOCK_TOKENS // BUSY, len(word) // BUSY))]
@@ -237,7 +236,7 @@ def by_context(blocks: DataFrame, busy: np.ndarray, shards: int) -> DataFrame:
         out = [{"block": r["block"], "kind": PAIRS, "shard": r["shard"], "a": own[index[i:j]], "b": onward[index[i:j]]} for r, i, j in zip(rows, at, at[1:])]
         guests, met = np.bincount(w, tables), np.bincount(w, counts)
         cuts = np.searchsorted(shard_of(known, shards), np.arange(shards + 1)).tolist()
-        out += [{"block": -1, "kind": GUESTS, "shard": s, "a": known[i:j], "b": guests[i:j], "c": met[i:j]} for s, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
+        out += [{"block": -1, "kind": GUESTS, "shard": s, "a": np.diff(known[i:j], prepend=np.uint64(0)), "b": guests[i:j], "c": met[i:j]} for s, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
         return out + [{"block": -1, "kind": FREQUENT, "doc_id": int(contexts[i].view(np.int64)), "a": np.array([customers[i], seated[i]])} for i in np.flatnonzero(split)]
 
     return by_shard(blocks.where(F.col("kind") == BLOCK).mapInArrow(ask, _SCHEMA), reply)
@@ -250,13 +249,14 @@ def by_word(blocks: DataFrame, guests: DataFrame, shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                known = unpack(row["a"], np.uint64)
+                known = np.cumsum(unpack(row["a"], np.uint64))
                 cuts = np.searchsorted(shard_of(known, shards), np.arange(shards + 1)).tolist()
                 yield from batches_of([{"block": row["block"], "kind": WORDS, "shard": s, "a": known[i:j]} for s, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j])
 
     def reply(rows: list[dict]) -> list[dict]:
         sent = [r for r in rows if r["kind"] == GUESTS]
-        known, index = np.unique(joined(sent, "a", np.uint64), return_inverse=True)
+        hashes = [np.zeros(0, np.uint64), *(np.cumsum(unpack(r["a"], np.uint64)) for r in sent)]
+        known, index = np.unique(np.concatenate(hashes), return_inverse=True)
         guests, met = (np.bincount(index, joined(sent, c, float), len(known)) for c in "bc")
         rng = np.random.default_rng(rows[0]["shard"])
         tables, total = np.minimum(guests, 1), np.zeros(len(known))
@@ -338,7 +338,7 @@ def scores(docs: DataFrame, held_out, shard_tokens: int = BLOCK_TOKENS) -> DataF
                 elif row["kind"] == BLOCK:
                     found, parts = model(row, parts), []
                 else:
-                    index = grow(row["a"])
+                    index = grow(unpack(row["a"], "<u2"))
                     score, base, known = (x[index].sum() for x in found)
                     out.append((row["doc_id"], row["held_out"], row["n"], int(known), int(trained), float(base), float(score)))
             if out:
