@@ -196,3 +196,13 @@ def test_a_poll_that_never_lands_is_waited_for_and_then_left_out(spark, workdir)
     assert run(kept, "a", 0.001) == changes.change_feed(polls.where("poll_seq = 1")).count()
     other = polls.where("poll_seq = 1").withColumn("source_url", F.lit("file:///another")).withColumn("file_id", F.col("file_id") + 1000)
     assert run(other, "b", 0.001) == changes.change_feed(kept).count() + changes.change_feed(other).count()
+
+
+def test_streams_read_a_table_kept_as_a_folder_of_files(spark, workdir):
+    from grantflow import jobs
+
+    folder = data_dir("sf0.01")
+    grant_messages(spark, folder).repartition(3).write.parquet(f"{workdir}/grant_messages.parquet")
+    for job in (jobs.stream_dedup_messages, jobs.stream_hourly_counts):
+        got = sorted(map(tuple, job(spark, workdir).collect()))
+        assert got and got == sorted(map(tuple, job(spark, folder).collect()))
