@@ -1,13 +1,15 @@
 """Jobs that keep their results in a named folder: a second run resumes or replaces; formats do not change the rows."""
 
 import math
+import os
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from grantflow import jobs
 from grantflow.operators import changes, table
-from grantflow.schema import RECORD_FIELDS
+from grantflow.plans import pipelines
+from grantflow.schema import MESSAGE_SCHEMA, RECORD_FIELDS
 from grantflow.sources.tables import api_polls, grant_rows
 from grantflow.streaming import feed
 
@@ -55,3 +57,11 @@ def test_an_export_replaces_the_one_before(spark, workdir):
     for _ in range(2):
         assert jobs.table_csv_export(spark, folder, f"{workdir}/export").first().n_rows == n
         assert table.read_export(spark, f"{workdir}/export").count() == n
+
+
+def test_a_json_topic_is_compressed_and_read_back_whole(spark, workdir):
+    rows = grant_rows(spark, data_dir("sf0.001"))
+    n = pipelines.publish_table(rows, "batch", f"{workdir}/topic", "json")
+    files = [name for name in os.listdir(f"{workdir}/topic") if name.startswith("part-")]
+    assert files and all(name.endswith(".json.gz") for name in files)
+    assert spark.read.schema(MESSAGE_SCHEMA).json(f"{workdir}/topic").where("value is not null").count() == n == rows.count()
