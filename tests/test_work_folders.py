@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from grantflow import jobs
 from grantflow.operators import changes, table
+from grantflow.operators.table import list_children
 from grantflow.plans import pipelines
 from grantflow.schema import MESSAGE_SCHEMA, RECORD_FIELDS
+from grantflow.session import checkpoint_root
 from grantflow.sources.tables import api_polls, grant_rows
 from grantflow.streaming import feed
 
@@ -65,3 +67,15 @@ def test_a_json_topic_is_compressed_and_read_back_whole(spark, workdir):
     files = [name for name in os.listdir(f"{workdir}/topic") if name.startswith("part-")]
     assert files and all(name.endswith(".json.gz") for name in files)
     assert spark.read.schema(MESSAGE_SCHEMA).json(f"{workdir}/topic").where("value is not null").count() == n == rows.count()
+
+
+def test_decoded_messages_are_stored_and_not_cached(spark, workdir):
+    # Two messages made up for the test, one of them unreadable on purpose.
+    made = [("t", 0, 0, None, b'{"code_projet": "P1"}', None, None, 0), ("t", 0, 1, None, b'{"code_projet"', None, None, 0)]
+    spark.createDataFrame(made, MESSAGE_SCHEMA).write.parquet(f"{workdir}/grant_messages.parquet")
+    before = set(list_children(spark, checkpoint_root(spark)))
+    decoded = jobs.message_decode(spark, workdir)
+    assert "InMemoryRelation" not in decoded._jdf.queryExecution().toString()
+    assert sorted((r.offset, r.corrupt, r.code_projet) for r in decoded.collect()) == [(0, False, "P1"), (1, True, None)]
+    [apart] = [n for n in set(list_children(spark, checkpoint_root(spark))) - before if n.startswith("message_quarantine")]
+    assert [(r.offset, bytes(r.value)) for r in spark.read.parquet(f"{checkpoint_root(spark)}/{apart}").collect()] == [(1, b'{"code_projet"')]
