@@ -308,8 +308,11 @@ def scores(docs: DataFrame, held_out, shard_tokens: int = BLOCK_TOKENS) -> DataF
     busy = np.sort(np.array([r["doc_id"] for r in often.select("doc_id").collect()], np.int64).view(np.uint64))
     pairs = saved(by_context(blocks, busy, shards), "pairs")
     parents = saved(by_word(blocks, pairs, shards), "words")
+    # The guests have reached their parent; without their files the last step, which moves the most, has more room.
+    told = saved(pairs.where(F.col("kind") != GUESTS), "answers")
+    discard(pairs)
     guests, tables, distinct, trained = summed(parents.where(F.col("kind") == TOTALS), 4).get(None, np.zeros(4)).tolist()
-    totals = summed(pairs.where(F.col("kind") == FREQUENT), 2)
+    totals = summed(told.where(F.col("kind") == FREQUENT), 2)
     busy_totals = np.array([totals[int(h)] for h in busy.view(np.int64)]).reshape(-1, 2)
     (d, strength), (d0, strength0) = CONTEXT_PRIOR, PARENT_PRIOR
     unseen = (strength0 + d0 * tables) / (distinct + 1)
@@ -346,10 +349,10 @@ def scores(docs: DataFrame, held_out, shard_tokens: int = BLOCK_TOKENS) -> DataF
 
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    every = blocks.union(pairs).union(parents).where((F.col("block") >= 0) & (F.col("kind") <= TEXT)).drop("c")
+    every = blocks.union(told).union(parents).where((F.col("block") >= 0) & (F.col("kind") <= TEXT)).drop("c")
     scored = saved(every.repartition("block").sortWithinPartitions("block", "kind", "shard").mapInArrow(
         task, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "scores")
-    for used in (blocks, pairs, parents):
+    for used in (blocks, told, parents):
         discard(used)
     return scored
 
