@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -348,3 +349,16 @@ def test_near_copies_of_descriptions_are_all_connected(spark, monkeypatch):
     found = {(int(r.project_a), int(r.project_b)): r.similarity for r in text_search.near_duplicate_descriptions(rows).collect()}
     assert all(abs(similarity[pair] - s) < 1e-9 and s >= 0.8 for pair, s in found.items())
     assert 4 < len(set(expected)) < 90 and groups(found) == expected
+
+
+def test_descriptions_sharing_only_a_common_phrase_are_not_compared(spark):
+    # Made-up words: one phrase that all have, and a part of their own; the last text is a near copy of the first.
+    phrase = " ".join(f"common{i}" for i in range(30))
+    texts = [f"{phrase} " + " ".join(f"own{n}x{i}" for i in range(12)) for n in range(200)]
+    texts.append(texts[0] + " more")
+    bags = [sorted({zlib.crc32(" ".join(w[i : i + 3]).encode()) for i in range(len(w) - 2)}) for w in map(str.split, texts)]
+    docs = spark.createDataFrame(list(enumerate(bags)), "node long, sh array<long>")
+    # Bitmaps of zeros rule nothing out, so the rare shingles alone have to keep these texts apart.
+    brief = docs.selectExpr("node", "node AS component", "size(sh) AS size", *[f"0L AS p{w}" for w in range(text_search.WORDS)])
+    met = text_search.meeting_pairs(text_search.rare_shingles(docs, 0.8), brief, 0.8).collect()
+    assert [(r.a, r.b) for r in met] == [(0, 200)]
